@@ -121,3 +121,22 @@ def read_enriched(spark: SparkSession, folder: str, schema: StructType) -> DataF
     full = StructType(list(schema.fields) + [StructField("dataset", StringType(), True)])
     df = spark.read.schema(full).option("basePath", folder).parquet(folder)
     return df.select(*schema.fieldNames())
+
+
+def published_table(spark: SparkSession, root: str, build) -> DataFrame:
+    """A table written once under ``root`` and read back on every later call.
+
+    ``build`` returns the DataFrame to write.  Each build writes its own
+    attempt folder and then a ``published`` mark; only marked attempts are
+    read, so a build that stopped half way is ignored.  Reading the written
+    copy also cuts the lineage of long preparation plans.
+    """
+    import uuid
+
+    marks = list_files(spark, f"{root}/published")
+    if not marks:
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        build().write.parquet(f"{root}/{attempt}")
+        touch(spark, f"{root}/published/{attempt}")
+        marks = [attempt]
+    return spark.read.parquet(f"{root}/{marks[0]}")
