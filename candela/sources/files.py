@@ -140,3 +140,15 @@ def published_table(spark: SparkSession, root: str, build) -> DataFrame:
         touch(spark, f"{root}/published/{attempt}")
         marks = [attempt]
     return spark.read.parquet(f"{root}/{marks[0]}")
+
+
+def csv_round_trip(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as CSV with a header and read them back under the same schema."""
+    rows.write.option("header", True).option("timestampFormat", TS_FORMAT).csv(folder)
+    return (
+        spark.read.schema(rows.schema)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", TS_FORMAT)
+        .csv(folder)
+    )

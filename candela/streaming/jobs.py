@@ -1,0 +1,4 @@
+def stream_bars_from_trades(spark, tables_dir): raise NotImplementedError
+def stream_score_requests(spark, tables_dir): raise NotImplementedError
+def stream_accuracy_alarm(spark, tables_dir): raise NotImplementedError
+def stream_activity_metrics(spark, tables_dir): raise NotImplementedError
