@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
+def INF() -> Column:
+    return F.lit(float("inf"))
+
+
+def NEG_INF() -> Column:
+    return F.lit(float("-inf"))
 
 
 def div(a: Column, b: Column) -> Column:
     """``a / b``; ``0 / 0`` is null and any other ``a / 0`` is signed infinity."""
-    on_zero = F.when(a > 0, INF).when(a < 0, NEG_INF)
+    on_zero = F.when(a > 0, INF()).when(a < 0, NEG_INF())
     return F.when(b != 0, a / b).when(b == 0, on_zero).cast("double")
 
 
@@ -27,4 +31,4 @@ def nan_to_null(c: Column) -> Column:
 
 
 def is_infinite(c: Column) -> Column:
-    return F.coalesce(F.abs(c) == INF, F.lit(False))
+    return F.coalesce(F.abs(c) == INF(), F.lit(False))

@@ -16,16 +16,23 @@ from candela.operators.metrics import scored_feedback
 PERIOD_SECONDS = 300
 ACCURACY_FLOOR = 0.6
 
-_INVOCATION = F.col("event_type") == "invocation"
-_TRAINING = F.col("event_type") == "training_job"
-_ERROR = F.col("status").isin("client_error", "server_error")
+def _invocation():
+    return F.col("event_type") == "invocation"
+
+
+def _training():
+    return F.col("event_type") == "training_job"
+
+
+def _error():
+    return F.col("status").isin("client_error", "server_error")
 
 
 def invocation_columns():
     return [
-        F.count_if(_INVOCATION).alias("invocations"),
-        F.count_if(_INVOCATION & _ERROR).alias("errors"),
-        F.avg(F.when(_INVOCATION, F.col("latency_ms"))).alias("avg_latency_ms"),
+        F.count_if(_invocation()).alias("invocations"),
+        F.count_if(_invocation() & _error()).alias("errors"),
+        F.avg(F.when(_invocation(), F.col("latency_ms"))).alias("avg_latency_ms"),
     ]
 
 
@@ -41,11 +48,11 @@ def activity_metrics(events: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFr
     e = events.withColumn("period_start", bar_start(F.col("ts"), seconds))
     stats = e.groupBy("period_start").agg(
         *invocation_columns(),
-        F.count_if(_TRAINING & (F.col("status") == "completed")).alias("jobs_completed"),
-        F.count_if(_TRAINING & (F.col("status") == "failed")).alias("jobs_failed"),
+        F.count_if(_training() & (F.col("status") == "completed")).alias("jobs_completed"),
+        F.count_if(_training() & (F.col("status") == "failed")).alias("jobs_failed"),
     )
     jobs = (
-        e.where(_TRAINING & F.col("job_name").isNotNull())
+        e.where(_training() & F.col("job_name").isNotNull())
         .groupBy("job_name")
         .agg(
             F.min(F.when(F.col("status") == "started", F.col("period_start"))).alias("opened"),
@@ -112,7 +119,7 @@ def latency_quantiles(events: DataFrame, seconds: int = PERIOD_SECONDS, accuracy
     ``percentile_approx`` keeps a bounded sketch per period and merges sketches
     across tasks; with ``accuracy`` 10,000 the rank error is at most n/10,000.
     """
-    inv = events.where(_INVOCATION & F.col("latency_ms").isNotNull())
+    inv = events.where(_invocation() & F.col("latency_ms").isNotNull())
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         inv.groupBy(bar_start(F.col("ts"), seconds).alias("period_start"))
