@@ -155,3 +155,52 @@ def read_candles_file(spark: SparkSession, folder: str) -> DataFrame:
 def bars_from_trades(spark: SparkSession, tables_dir: str, timeframe: str = "1 minute") -> DataFrame:
     """OHLCV bars per symbol from the folder's trades."""
     return B.bars_from_trades(read_table(spark, tables_dir, "trades"), timeframe)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Valid raw rows, the first delivered copy of each (symbol, timeframe, ts).
+CLEAN_CANDLES_SQL = """
+WITH valid AS (
+    SELECT row_id, fetched_at, symbol, timeframe, raw
+    FROM candle_pages
+    WHERE len(raw) = 6
+      AND len(list_filter(raw, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, raw[1] ORDER BY fetched_at, row_id) AS rn
+    FROM valid
+)
+SELECT symbol, timeframe, make_timestamp(CAST(raw[1] AS BIGINT) * 1000) AS ts,
+       raw[2] AS open, raw[3] AS high, raw[4] AS low, raw[5] AS close, raw[6] AS volume
+FROM ranked
+WHERE rn = 1
+"""
+
+# Position of each clean candle in time order within its series.
+CHRONOLOGICAL_INDEX_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts,
+       CAST(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS BIGINT) AS pos
+FROM candles
+"""
+
+# One-minute OHLCV bars of usable trades, each trade id once.  NaN prices are
+# tested on their text form, which holds for every NaN bit pattern.
+MINUTE_BARS_SQL = """
+WITH usable AS (
+    SELECT DISTINCT trade_id, symbol, ts, price, qty
+    FROM trades
+    WHERE price > 0 AND lower(CAST(price AS VARCHAR)) NOT IN ('nan', '-nan') AND qty IS NOT NULL
+), bucketed AS (
+    SELECT *, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS bar
+    FROM usable
+)
+SELECT symbol, bar AS ts,
+       arg_min(price, struct_pack(t := ts, i := trade_id)) AS open,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, struct_pack(t := ts, i := trade_id)) AS close,
+       sum(qty) AS volume, CAST(count(*) AS BIGINT) AS trades
+FROM bucketed
+GROUP BY symbol, bar
+"""

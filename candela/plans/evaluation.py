@@ -68,3 +68,52 @@ def write_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).csv(f"{out}/predictions")
     schema = summary.schema
     return spark.read.schema(schema).json(f"{out}/summary")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Feedback rows with an outcome, each feedback id once.
+_SCORED = """
+    SELECT DISTINCT feedback_id, model_id, actual, predicted, observed_at
+    FROM prediction_feedback
+    WHERE actual IS NOT NULL
+"""
+
+# Share of correct predictions per model.
+ACCURACY_SQL = f"""
+WITH scored AS ({_SCORED})
+SELECT model_id, CAST(count(*) AS BIGINT) AS samples,
+       CAST(count(*) FILTER (WHERE predicted = actual) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy
+FROM scored
+GROUP BY model_id
+"""
+
+# Actual-by-predicted counts over each model's classes squared, zeros included.
+CONFUSION_MATRIX_SQL = f"""
+WITH scored AS ({_SCORED}),
+classes AS (
+    SELECT model_id, actual AS class FROM scored
+    UNION SELECT model_id, predicted FROM scored
+),
+grid AS (
+    SELECT a.model_id, a.class AS actual, p.class AS predicted
+    FROM classes a JOIN classes p ON a.model_id = p.model_id
+)
+SELECT g.model_id, CAST(g.actual AS INTEGER) AS actual, CAST(g.predicted AS INTEGER) AS predicted,
+       CAST(count(s.feedback_id) AS BIGINT) AS n
+FROM grid g
+LEFT JOIN scored s ON s.model_id = g.model_id AND s.actual = g.actual AND s.predicted = g.predicted
+GROUP BY ALL
+"""
+
+# Accuracy per model and UTC day of the outcome.
+MODEL_ACCURACY_DAILY_SQL = f"""
+WITH scored AS ({_SCORED})
+SELECT model_id, CAST(timezone('UTC', observed_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS samples,
+       CAST(count(*) FILTER (WHERE predicted = actual) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy
+FROM scored
+GROUP BY ALL
+"""

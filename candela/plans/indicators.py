@@ -14,7 +14,7 @@ from candela.operators import bars as B
 from candela.operators import indicators as I
 from candela.operators import labels as L
 from candela.operators import series as S
-from candela.plans.candles import candles
+from candela.plans.candles import CLEAN_CANDLES_SQL, candles
 from candela.sources.tables import read_table
 
 
@@ -175,3 +175,60 @@ def rsi_bands(candles_df: DataFrame, *, horizon: int = 30, threshold: float = 0.
 def rsi_band_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, how often price rises first when 14-row RSI is low, mid or high."""
     return rsi_bands(candles(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Simple moving averages of close, null until the window is full.
+SMA_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts,
+       CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
+       CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS sma_10,
+       CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+       CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma_50
+FROM candles
+WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts),
+       w5 AS (s ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w10 AS (s ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (s ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+"""
+
+# Counts per series, 14-row RSI band and level-barrier label (t = 0.5, H = 30).
+RSI_BAND_OUTCOMES_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+moves AS (
+    SELECT *, coalesce(close - lag(close) OVER s, 0) AS delta
+    FROM candles
+    WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts)
+),
+rolled AS (
+    SELECT symbol, timeframe, close,
+           count(delta) OVER w14 AS n14,
+           avg(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER w14 AS gain,
+           avg(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w14 AS loss,
+           list(close) OVER ahead AS closes
+    FROM moves
+    WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts),
+           w14 AS (s ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+           ahead AS (s ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING)
+),
+scored AS (
+    SELECT symbol, timeframe, len(closes) AS n_ahead,
+           CASE WHEN n14 < 14 THEN NULL
+                WHEN gain = 0 AND loss = 0 THEN NULL
+                WHEN loss = 0 THEN 100.0
+                ELSE 100.0 - 100.0 / (1.0 + gain / loss) END AS rsi,
+           coalesce(list_position(list_transform(closes, lambda x: x >= close * (1.0 + 0.5::DOUBLE / 100)), true), 0) AS up,
+           coalesce(list_position(list_transform(closes, lambda x: x <= close * (1.0 - 0.5::DOUBLE / 100)), true), 0) AS down
+    FROM rolled
+)
+SELECT symbol, timeframe,
+       CASE WHEN rsi < 30 THEN 'low' WHEN rsi > 70 THEN 'high' ELSE 'mid' END AS band,
+       CAST(CASE WHEN up > 0 AND (down = 0 OR up < down) THEN 1 WHEN down > 0 THEN 0 ELSE 2 END AS INTEGER) AS target,
+       CAST(count(*) AS BIGINT) AS rows
+FROM scored
+WHERE n_ahead = 30 AND rsi IS NOT NULL
+GROUP BY ALL
+"""
