@@ -13,15 +13,25 @@ from candela.operators.split import chronological_index as _index
 from candela.session import configure, job_dir
 from candela.sources import candle_pages as CP
 from candela.sources import upsert as U
-from candela.sources.files import list_dirs, path_exists, read_candle_files
+from candela.sources.files import list_dirs, path_exists, published_table, read_candle_files
 from candela.sources.tables import read_table
 
 CANDLE_COLUMNS = list(CP.CANDLE_COLUMNS)
 
 
 def candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean candles of the folder's ``candle_pages`` (a lazy plan, nothing written)."""
-    return CP.clean_candles(read_table(spark, tables_dir, "candle_pages"))
+    """Clean candles of the folder's ``candle_pages``, written once per input folder and read back.
+
+    Every indicator, label and split job starts from this table.  Writing it
+    once means the raw pages are validated and deduplicated once, and the
+    window jobs, which read their input several times (positions, blocks,
+    running totals), scan a compact Parquet table instead of repeating the
+    deduplicating aggregate.
+    """
+    root = job_dir(spark, "clean_candles", tables_dir, fresh=False)
+    return published_table(
+        spark, root, lambda: CP.clean_candles(read_table(spark, tables_dir, "candle_pages"))
+    ).select(*CANDLE_COLUMNS)
 
 
 def ingest_candle_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
