@@ -153,13 +153,6 @@ def write_split(spark: SparkSession, tables_dir: str):
     return counts
 
 
-def read_split_job(spark: SparkSession, tables_dir: str):
-    """The written train files paired back into one labelled table."""
-    out = job_dir(spark, "read_split", tables_dir)
-    paths = write_compact_split(spark, prepared_compact(spark, tables_dir), out)
-    return read_split(spark, paths["train_features"], paths["train_targets"]).select(*KEYS, "close", "target")
-
-
 def write_enriched(spark: SparkSession, tables_dir: str, horizon: int = 30):
     """The full-profile labelled table written per symbol and read back."""
     out = job_dir(spark, "write_enriched", tables_dir)

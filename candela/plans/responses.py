@@ -1,8 +1,8 @@
-"""Response formatting jobs: per-instance predictions into JSON and CSV responses.
+"""Response formatting: per-instance predictions into JSON and CSV responses.
 
-The scores come from the feedback log: one row per scored instance
-``(request_id, instance)``, the earliest feedback id standing for the
-instance when feedback was sent more than once.
+Input rows are scored instances ``request_id, instance, model_id,
+prediction, probabilities``; the model table supplies class labels and
+metadata.
 """
 
 from __future__ import annotations
@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.session import job_dir
 from candela.sources.files import csv_round_trip
-from candela.sources.tables import read_table
 
 CSV_COLUMNS = [
     "request_id",
@@ -24,16 +22,6 @@ CSV_COLUMNS = [
 ]
 
 
-def instance_scores(feedback: DataFrame) -> DataFrame:
-    """One score per (request_id, instance): the row with the smallest feedback id."""
-    best = F.min_by(F.struct("model_id", "predicted", "probabilities"), F.col("feedback_id"))
-    return (
-        feedback.groupBy("request_id", "instance")
-        .agg(best.alias("s"))
-        .select("request_id", "instance", "s.model_id", F.col("s.predicted").alias("prediction"), "s.probabilities")
-    )
-
-
 def json_response_rows(scores: DataFrame, models: DataFrame) -> DataFrame:
     """One response per request, instances in order, with the model's labels and metadata.
 
@@ -79,14 +67,6 @@ def csv_response_rows(scores: DataFrame, classes: int = 3) -> DataFrame:
     return scores.select("request_id", F.col("instance").cast("int"), F.col("prediction").cast("int"), *probs)
 
 
-def json_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON response per request from the logged instance scores."""
-    scores = instance_scores(read_table(spark, tables_dir, "prediction_feedback"))
-    return json_response_rows(scores, read_table(spark, tables_dir, "models"))
-
-
-def csv_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV response rows, written with a header and read back under their schema."""
-    rows = csv_response_rows(instance_scores(read_table(spark, tables_dir, "prediction_feedback")))
-    out = job_dir(spark, "csv_responses", tables_dir)
-    return csv_round_trip(spark, rows.select(*CSV_COLUMNS), f"{out}/responses")
+def write_csv_responses(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """CSV response rows written with a header and read back under their schema."""
+    return csv_round_trip(spark, rows.select(*CSV_COLUMNS), folder)
