@@ -19,3 +19,60 @@ def accuracy_alarm(spark, tables_dir):
 def latency_quantiles_approx(spark, tables_dir):
     """Approximate median, p95 and p99 invocation latency per 300-second period."""
     return MO.latency_quantiles(read_table(spark, tables_dir, "endpoint_events"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Per 300-second period with any event: invocation counts and latency, training
+# job outcomes, and jobs started but not finished by the period end.
+ACTIVITY_METRICS_SQL = """
+WITH e AS (
+    SELECT *, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS pb
+    FROM endpoint_events
+),
+periods AS (
+    SELECT pb,
+           count(*) FILTER (WHERE event_type = 'invocation') AS invocations,
+           count(*) FILTER (WHERE event_type = 'invocation' AND status IN ('client_error', 'server_error')) AS errors,
+           avg(latency_ms) FILTER (WHERE event_type = 'invocation') AS avg_latency_ms,
+           count(*) FILTER (WHERE event_type = 'training_job' AND status = 'completed') AS jobs_completed,
+           count(*) FILTER (WHERE event_type = 'training_job' AND status = 'failed') AS jobs_failed
+    FROM e
+    GROUP BY pb
+),
+jobs AS (
+    SELECT job_name,
+           min(epoch_us(ts)) FILTER (WHERE status = 'started') AS started,
+           min(epoch_us(ts)) FILTER (WHERE status IN ('completed', 'failed')) AS finished
+    FROM endpoint_events
+    WHERE event_type = 'training_job' AND job_name IS NOT NULL
+    GROUP BY job_name
+)
+SELECT make_timestamp(p.pb * 300000000) AS period_start,
+       CAST(p.invocations AS BIGINT) AS invocations, CAST(p.errors AS BIGINT) AS errors, p.avg_latency_ms,
+       CAST(p.jobs_completed AS BIGINT) AS jobs_completed, CAST(p.jobs_failed AS BIGINT) AS jobs_failed,
+       CAST((SELECT count(*) FROM jobs j
+             WHERE j.started < (p.pb + 1) * 300000000
+               AND (j.finished IS NULL OR j.finished >= (p.pb + 1) * 300000000)) AS BIGINT) AS jobs_in_progress
+FROM periods p
+"""
+
+# Breaching 300-second periods whose preceding period of the same model also breached.
+ACCURACY_ALARM_SQL = """
+WITH s AS (
+    SELECT DISTINCT feedback_id, model_id, predicted, actual, observed_at
+    FROM prediction_feedback
+    WHERE actual IS NOT NULL
+),
+p AS (
+    SELECT model_id, CAST(floor(epoch_us(observed_at) / 300000000) AS BIGINT) AS pb,
+           avg(CAST(predicted = actual AS DOUBLE)) AS accuracy, count(*) AS observations
+    FROM s
+    GROUP BY ALL
+)
+SELECT cur.model_id, make_timestamp(cur.pb * 300000000) AS period_start, cur.accuracy,
+       prev.accuracy AS previous_accuracy, CAST(cur.observations AS BIGINT) AS observations
+FROM p cur
+JOIN p prev ON prev.model_id = cur.model_id AND prev.pb = cur.pb - 1
+WHERE cur.accuracy < 0.6 AND prev.accuracy < 0.6
+"""
