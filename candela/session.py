@@ -52,6 +52,10 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str, *, fresh: bool = Tru
     ``fresh`` gives a new folder per run, so a run never overwrites or removes
     what another run wrote; ``fresh=False`` gives the stable folder used for
     state that must survive restarts (caches, merge logs, stream checkpoints).
+    Stable folders are keyed by the library version as well, so a cache built
+    by an older version is never read by a newer one.
     """
-    base = f"{shared_root(spark)}/candela/{job}/{input_tag(tables_dir)}"
+    from candela import __version__
+
+    base = f"{shared_root(spark)}/candela/{job}/{input_tag(tables_dir)}-v{__version__}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
