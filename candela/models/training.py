@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.dataset import class_weights, finite
+from candela.operators.joins import broadcast_if_small
 
 SEED = 42
 MAX_DEPTH = 30
@@ -46,7 +47,7 @@ def finite_rows(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def with_balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Add ``n / (k * n_c)`` per row; the weight table has one row per class."""
     w = class_weights(train, label).select(F.col("target").alias(label), F.col("weight").alias(WEIGHT))
-    return train.join(F.broadcast(w), label)
+    return train.join(broadcast_if_small(w), label)
 
 
 def forest(preset: str = "staged", **overrides) -> RandomForestClassifier:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.operators.joins import broadcast_if_small
 from candela.sources.files import csv_round_trip
 
 CSV_COLUMNS = [
@@ -39,7 +40,7 @@ def json_response_rows(scores: DataFrame, models: DataFrame) -> DataFrame:
         F.coalesce("version", F.lit("1.0")).alias("version"),
         F.size("feature_names").cast("int").alias("n_features"),
     )
-    rows = grouped.join(F.broadcast(meta), "model_id", "left").select(
+    rows = grouped.join(broadcast_if_small(meta), "model_id", "left").select(
         "request_id",
         F.transform("r", lambda x: x["prediction"]).cast("array<int>").alias("predictions"),
         F.transform("r", lambda x: x["probabilities"]).alias("probabilities"),
