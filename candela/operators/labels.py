@@ -140,3 +140,45 @@ def label_pct_then_trim(
     w = S.block_window(keys)
     d = keep_rows_ahead(d.withColumn("target", first_touch_pct(w, horizon, threshold)), w, horizon)
     return S.home_rows(d)
+
+
+def level_labels_sweep(
+    candles: DataFrame,
+    horizons: Sequence[int],
+    thresholds: Sequence[float],
+    *,
+    keys: Sequence[str] = ("symbol", "timeframe"),
+    block_rows: int = S.DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Level-barrier labels for every (horizon, threshold) pair from one forward window.
+
+    The closes of the next ``max(horizons)`` rows are gathered once per row;
+    each horizon reads a prefix of that list.  A row gets a label for horizon
+    H only when H later rows exist, as :func:`label_level` keeps.  Returns one
+    row per candle and pair: keys, ``ts``, ``horizon``, ``threshold``,
+    ``target``.
+    """
+    for h in horizons:
+        _check_horizon(h)
+    hmax = max(horizons)
+    d = S.blocked(candles, keys, back=0, fwd=hmax, block_rows=block_rows)
+    w = S.block_window(keys)
+    d = S.home_rows(d.withColumn("_ahead", F.collect_list("close").over(w.rowsBetween(1, hmax))))
+    c = F.col("close")
+
+    def label(h: int, t: float) -> Column:
+        closes = F.slice(F.col("_ahead"), 1, h)
+        up = _first(closes, lambda x: x >= c * (F.lit(1.0) + F.lit(float(t)) / 100))
+        down = _first(closes, lambda x: x <= c * (F.lit(1.0) - F.lit(float(t)) / 100))
+        target = (
+            F.when((up > 0) & ((down == 0) | (up < down)), F.lit(UP))
+            .when(down > 0, F.lit(DOWN))
+            .otherwise(F.lit(NEITHER))
+        )
+        return F.when(
+            F.size("_ahead") >= h,
+            F.struct(F.lit(h).alias("horizon"), F.lit(float(t)).alias("threshold"), target.cast("int").alias("target")),
+        )
+
+    pairs = F.filter(F.array(*[label(h, t) for h in horizons for t in thresholds]), lambda x: x.isNotNull())
+    return d.select(*keys, "ts", F.explode(pairs).alias("l")).select(*keys, "ts", "l.horizon", "l.threshold", "l.target")

@@ -182,3 +182,21 @@ def class_weights(spark, tables_dir):
     """Balanced class weights of the pooled compact training rows."""
     train = prepared_compact(spark, tables_dir).where(F.col("split") == "train")
     return D.class_weights(train)
+
+
+def label_horizon_sweep(
+    spark,
+    tables_dir,
+    horizons: tuple[int, ...] = (5, 15, 30, 60),
+    thresholds: tuple[float, ...] = (0.25, 0.5, 1.0),
+):
+    """Label distribution per series for several horizons and thresholds, from one forward window.
+
+    Shows how the share of up-first, down-first and neither labels moves with
+    the look-ahead and the barrier width, which is how a horizon and threshold
+    for a model are chosen.
+    """
+    labels = L.level_labels_sweep(candles(spark, tables_dir), horizons, thresholds)
+    return labels.groupBy("symbol", "timeframe", "horizon", "threshold", "target").agg(
+        F.count(F.lit(1)).alias("rows")
+    )

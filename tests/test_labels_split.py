@@ -101,3 +101,14 @@ def test_positions_across_day_buckets_and_partitions(spark):
     got = chronological_index(to_spark(spark, pdf.sample(frac=1.0, random_state=3), partitions=7))
     got = got.orderBy("ts").select("pos").toPandas()["pos"].to_numpy()
     assert np.array_equal(got, np.arange(1, 3001))
+
+
+def test_label_sweep_equals_single_labels(spark):
+    pdf = random_series(300, seed=31)
+    df = to_spark(spark, pdf)
+    sweep = L.level_labels_sweep(df, [5, 12], [0.2, 0.4], block_rows=40).toPandas()
+    closes = pdf["close"].tolist()
+    for h in (5, 12):
+        for t in (0.2, 0.4):
+            got = sweep[(sweep["horizon"] == h) & (sweep["threshold"] == t)].sort_values("ts")["target"].tolist()
+            assert got == brute_level(closes, h, t)
