@@ -2,8 +2,9 @@
 
 Layout under the table folder::
 
-    runs/run=<fetch_id>-<attempt>/  rows the run inserted (Parquet, by symbol)
-    commits/<fetch_id>__<attempt>   empty mark written after the run's rows
+    runs/run=<fetch_id>-<attempt>/        rows the run inserted (Parquet, by symbol)
+    quarantine/run=<fetch_id>-<attempt>/  the run's malformed rows with their reason
+    commits/<fetch_id>__<attempt>         empty mark written after the run's rows
 
 A run inserts only keys the table does not hold yet, so the earlier run wins.
 A run with a commit mark is never applied again, and rows of an attempt that
@@ -50,13 +51,14 @@ class CandleTable:
         done = self.committed()
         if fetch_id in done:
             return False
-        valid, _ = CP.split_valid(pages.where(F.col("fetch_id") == fetch_id))
+        valid, rejected = CP.split_valid(pages.where(F.col("fetch_id") == fetch_id))
         run_rows = CP.first_delivered(valid, ["fetched_at", "row_id"])
         if done:
             series = run_rows.select("symbol", "timeframe").distinct()
             existing = self.read().join(series, ["symbol", "timeframe"], "left_semi").select(*KEYS)
             run_rows = run_rows.join(existing, KEYS, "left_anti")
         attempt = uuid.uuid4().hex[:12]
+        rejected.write.parquet(f"{self.root}/quarantine/run={fetch_id}-{attempt}")
         run_rows.write.partitionBy("symbol").parquet(f"{self.root}/runs/run={fetch_id}-{attempt}")
         touch(self.spark, f"{self.root}/commits/{fetch_id}__{attempt}")
         return True
