@@ -167,7 +167,7 @@ def bars_from_trades(spark: SparkSession, tables_dir: str, timeframe: str = "1 m
     return B.bars_from_trades(read_table(spark, tables_dir, "trades"), timeframe)
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Valid raw rows, the first delivered copy of each (symbol, timeframe, ts).
 CLEAN_CANDLES_SQL = """

@@ -70,7 +70,7 @@ def write_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(f"{out}/summary")
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Feedback rows with an outcome, each feedback id once.
 _SCORED = """

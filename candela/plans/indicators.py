@@ -177,7 +177,7 @@ def rsi_band_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsi_bands(candles(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Simple moving averages of close, null until the window is full.
 SMA_SQL = f"""

@@ -21,7 +21,7 @@ def latency_quantiles_approx(spark, tables_dir):
     return MO.latency_quantiles(read_table(spark, tables_dir, "endpoint_events"))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Per 300-second period with any event: invocation counts and latency, training
 # job outcomes, and jobs started but not finished by the period end.

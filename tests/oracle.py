@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of Parquet tables and compare with Spark results."""
+"""Run oracle SQL in DuckDB over a folder of Parquet tables and compare with Spark results."""
 
 from __future__ import annotations
 
