@@ -144,3 +144,12 @@ def test_series_are_independent(spark):
     mine = both[both["symbol"] == "BBB/USDQ"].sort_values("ts").reset_index(drop=True)
     alone = alone.sort_values("ts").reset_index(drop=True)
     pd.testing.assert_frame_equal(mine, alone, check_exact=False, rtol=1e-12)
+
+
+def test_hot_pair_does_not_depend_on_blocks(spark, tiny):
+    from candela.plans.indicators import hot_pair_features
+
+    small = hot_pair_features(spark, tiny, block_rows=120).toPandas().sort_values("ts").reset_index(drop=True)
+    whole = hot_pair_features(spark, tiny, block_rows=10**9).toPandas().sort_values("ts").reset_index(drop=True)
+    assert len(small) == len(whole) > 120
+    pd.testing.assert_frame_equal(small, whole, check_exact=False, rtol=1e-12, atol=1e-12)
