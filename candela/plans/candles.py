@@ -214,3 +214,60 @@ SELECT symbol, bar AS ts,
 FROM bucketed
 GROUP BY symbol, bar
 """
+
+# Raw arrays named by position, one row per raw row; NaN and missing elements are null.
+# NaN is tested on its text form, which holds for every NaN bit pattern.
+NAMED_ARRAYS_SQL = """
+WITH el AS (
+    SELECT row_id, symbol, timeframe, fetched_at,
+           list_transform(raw, lambda x: CASE WHEN lower(CAST(x AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE x END) AS v
+    FROM candle_pages
+)
+SELECT row_id, symbol, timeframe, timezone('UTC', fetched_at) AS fetched_at,
+       CASE WHEN abs(v[1]) < 1e14 THEN make_timestamp(CAST(floor(v[1]) AS BIGINT) * 1000) END AS ts,
+       v[2] AS open, v[3] AS high, v[4] AS low, v[5] AS close, v[6] AS volume
+FROM el
+"""
+
+# Complete named candles, the earliest delivered copy of each key.
+FIRST_COPY_SQL = f"""
+WITH named AS ({NAMED_ARRAYS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, timeframe, ts ORDER BY fetched_at, row_id) AS rn
+    FROM named
+    WHERE ts IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+      AND close IS NOT NULL AND volume IS NOT NULL
+)
+SELECT symbol, timeframe, ts, open, high, low, close, volume FROM ranked WHERE rn = 1
+"""
+
+# Valid rows merged across fetch runs: the earliest run wins, then the smallest row id.
+MERGED_RUNS_SQL = """
+WITH runs AS (
+    SELECT fetch_id, min(fetched_at) AS started FROM candle_pages GROUP BY fetch_id
+),
+valid AS (
+    SELECT p.row_id, p.fetch_id, p.symbol, p.timeframe, p.raw, r.started
+    FROM candle_pages p JOIN runs r USING (fetch_id)
+    WHERE len(p.raw) = 6
+      AND len(list_filter(p.raw, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, raw[1] ORDER BY started, fetch_id, row_id) AS rn
+    FROM valid
+)
+SELECT symbol, timeframe, make_timestamp(CAST(raw[1] AS BIGINT) * 1000) AS ts,
+       raw[2] AS open, raw[3] AS high, raw[4] AS low, raw[5] AS close, raw[6] AS volume,
+       fetch_id AS source_fetch_id
+FROM ranked
+WHERE rn = 1
+"""
+
+# Each series without its last 30 rows.
+TRIMMED_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts, open, high, low, close, volume
+FROM candles
+QUALIFY lead(ts, 30) OVER (PARTITION BY symbol, timeframe ORDER BY ts) IS NOT NULL
+"""

@@ -9,7 +9,7 @@ from candela.operators import dataset as D
 from candela.operators import indicators as I
 from candela.operators import labels as L
 from candela.operators.split import out_of_time_split as _split
-from candela.plans.candles import candles
+from candela.plans.candles import CLEAN_CANDLES_SQL, candles
 from candela.session import job_dir
 from candela.sources import files as FS
 
@@ -200,3 +200,41 @@ def label_horizon_sweep(
     return labels.groupBy("symbol", "timeframe", "horizon", "threshold", "target").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# Oracle SQL (DuckDB) over the tables registered as views under their names.
+
+# Train share of each series: the first int(n * (1 - 0.3)) rows in time order, in doubles.
+TIME_SPLIT_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+ranked AS (
+    SELECT symbol, timeframe, ts,
+           row_number() OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS pos,
+           count(*) OVER (PARTITION BY symbol, timeframe) AS n
+    FROM candles
+)
+SELECT symbol, timeframe, ts,
+       CASE WHEN pos <= floor(n * (1.0::DOUBLE - 0.3::DOUBLE)) THEN 'train' ELSE 'test' END AS split
+FROM ranked
+"""
+
+# Level-barrier labels with t = 0.5 and H = 30; the last 30 rows of each series are dropped.
+LEVEL_LABELS_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+ahead AS (
+    SELECT symbol, timeframe, ts, close,
+           list(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts
+                             ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING) AS closes
+    FROM candles
+),
+hits AS (
+    SELECT symbol, timeframe, ts, len(closes) AS n,
+           coalesce(list_position(list_transform(closes, lambda x: x >= close * (1.0 + 0.5::DOUBLE / 100)), true), 0) AS up,
+           coalesce(list_position(list_transform(closes, lambda x: x <= close * (1.0 - 0.5::DOUBLE / 100)), true), 0) AS down
+    FROM ahead
+)
+SELECT symbol, timeframe, ts,
+       CAST(CASE WHEN up > 0 AND (down = 0 OR up < down) THEN 1 WHEN down > 0 THEN 0 ELSE 2 END AS INTEGER) AS target
+FROM hits
+WHERE n = 30
+"""
