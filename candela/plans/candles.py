@@ -271,3 +271,10 @@ SELECT symbol, timeframe, ts, open, high, low, close, volume
 FROM candles
 QUALIFY lead(ts, 30) OVER (PARTITION BY symbol, timeframe ORDER BY ts) IS NOT NULL
 """
+
+# Clean candles with 2026-02-16 <= ts <= 2026-03-02, both ends inclusive.
+TIME_RANGE_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT * FROM candles
+WHERE ts BETWEEN TIMESTAMP '2026-02-16 00:00:00' AND TIMESTAMP '2026-03-02 00:00:00'
+"""

@@ -117,3 +117,30 @@ SELECT model_id, CAST(timezone('UTC', observed_at) AS DATE) AS day,
 FROM scored
 GROUP BY ALL
 """
+
+# Precision, recall, F1 and support per class of each model; undefined values are 0.
+PER_CLASS_METRICS_SQL = f"""
+WITH cells AS ({CONFUSION_MATRIX_SQL}),
+per AS (
+    SELECT model_id, actual AS class,
+           sum(n) FILTER (WHERE actual = predicted) AS tp,
+           sum(n) AS support
+    FROM cells GROUP BY model_id, actual
+),
+pred AS (
+    SELECT model_id, predicted AS class, sum(n) AS predicted_n FROM cells GROUP BY model_id, predicted
+)
+SELECT per.model_id, CAST(per.class AS INTEGER) AS class,
+       CASE WHEN pred.predicted_n > 0 THEN tp / pred.predicted_n ELSE 0.0 END AS precision,
+       CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall,
+       CASE WHEN support + pred.predicted_n > 0 THEN 2 * tp / (support + pred.predicted_n) ELSE 0.0 END AS f1,
+       CAST(support AS BIGINT) AS support
+FROM per JOIN pred ON per.model_id = pred.model_id AND per.class = pred.class
+"""
+
+# Unweighted class means of precision, recall and F1 per model.
+MACRO_METRICS_SQL = f"""
+WITH pc AS ({PER_CLASS_METRICS_SQL})
+SELECT model_id, avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1
+FROM pc GROUP BY model_id
+"""

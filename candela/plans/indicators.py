@@ -232,3 +232,63 @@ FROM scored
 WHERE n_ahead = 30 AND rsi IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _div_sql(a: str, b: str) -> str:
+    """``a / b`` in SQL, with 0 / 0 null and any other a / 0 a signed infinity."""
+    return (
+        f"CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({a}) > 0 THEN 'Infinity'::DOUBLE "
+        f"WHEN ({a}) < 0 THEN '-Infinity'::DOUBLE END"
+    )
+
+
+# Bar range relative to the close.
+PRICE_RANGE_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts, {_div_sql("high - low", "close")} AS price_range
+FROM candles
+"""
+
+# Bar range as a spread proxy, absolute and relative to the close.
+SPREAD_PROXY_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts, high - low AS bid_ask_spread, {_div_sql("high - low", "close")} AS spread_ratio
+FROM candles
+"""
+
+# Hour, weekday with Monday 0, and weekend flag.
+CALENDAR_FEATURES_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM candles
+"""
+
+# Sample standard deviation of the close over 10 and 20 rows, null until the window is full.
+VOLATILITY_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL})
+SELECT symbol, timeframe, ts,
+       CASE WHEN count(close) OVER w10 = 10 THEN stddev_samp(close) OVER w10 END AS volatility_10,
+       CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS volatility_20
+FROM candles
+WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts),
+       w10 AS (s ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+# Twenty-row lowest low and highest high and the close's distance to each.
+SUPPORT_RESISTANCE_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+levels AS (
+    SELECT symbol, timeframe, ts, close,
+           CASE WHEN count(low) OVER w20 = 20 THEN min(low) OVER w20 END AS support_level,
+           CASE WHEN count(high) OVER w20 = 20 THEN max(high) OVER w20 END AS resistance_level
+    FROM candles
+    WINDOW w20 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts, support_level, resistance_level,
+       {_div_sql("close - support_level", "close")} AS support_distance,
+       {_div_sql("resistance_level - close", "close")} AS resistance_distance
+FROM levels
+"""
