@@ -237,8 +237,8 @@ GROUP BY ALL
 def _div_sql(a: str, b: str) -> str:
     """``a / b`` in SQL, with 0 / 0 null and any other a / 0 a signed infinity."""
     return (
-        f"CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({a}) > 0 THEN 'Infinity'::DOUBLE "
-        f"WHEN ({a}) < 0 THEN '-Infinity'::DOUBLE END"
+        f"CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({b}) = 0 AND ({a}) > 0 THEN 'Infinity'::DOUBLE "
+        f"WHEN ({b}) = 0 AND ({a}) < 0 THEN '-Infinity'::DOUBLE END"
     )
 
 
@@ -292,3 +292,76 @@ SELECT symbol, timeframe, ts, support_level, resistance_level,
        {_div_sql("resistance_level - close", "close")} AS resistance_distance
 FROM levels
 """
+
+# Fractional change of close over 1, 5, 15 and 30 rows and of volume over 1 row.
+PCT_CHANGE_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+lagged AS (
+    SELECT *, lag(close, 1) OVER s AS c1, lag(close, 5) OVER s AS c5, lag(close, 15) OVER s AS c15,
+           lag(close, 30) OVER s AS c30, lag(volume, 1) OVER s AS v1
+    FROM candles
+    WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts)
+)
+SELECT symbol, timeframe, ts,
+       {_div_sql("close", "c1")} - 1 AS price_change_1,
+       {_div_sql("close", "c5")} - 1 AS price_change_5,
+       {_div_sql("close", "c15")} - 1 AS price_change_15,
+       {_div_sql("close", "c30")} - 1 AS price_change_30,
+       {_div_sql("volume", "v1")} - 1 AS volume_change
+FROM lagged
+"""
+
+# Ten-row mean volume and the volume relative to it.
+VOLUME_RATIO_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+means AS (
+    SELECT *, CASE WHEN count(volume) OVER w10 = 10 THEN avg(volume) OVER w10 END AS volume_sma_10
+    FROM candles
+    WINDOW w10 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts, volume_sma_10, {_div_sql("volume", "volume_sma_10")} AS volume_ratio
+FROM means
+"""
+
+# RSI over 14 and 7 rows with simple means of gains and losses; the first change counts as 0.
+RSI_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+moves AS (
+    SELECT *, coalesce(close - lag(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts), 0) AS delta
+    FROM candles
+),
+means AS (
+    SELECT symbol, timeframe, ts,
+           count(delta) OVER w14 AS n14,
+           avg(greatest(delta, 0)) OVER w14 AS g14, avg(greatest(-delta, 0)) OVER w14 AS l14,
+           count(delta) OVER w7 AS n7,
+           avg(greatest(delta, 0)) OVER w7 AS g7, avg(greatest(-delta, 0)) OVER w7 AS l7
+    FROM moves
+    WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts),
+           w14 AS (s ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+           w7 AS (s ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts,
+       CASE WHEN n14 = 14 THEN 100.0 - 100.0 / (1.0 + ({_div_sql("g14", "l14")})) END AS rsi_14,
+       CASE WHEN n7 = 7 THEN 100.0 - 100.0 / (1.0 + ({_div_sql("g7", "l7")})) END AS rsi_7
+FROM means
+"""
+
+# Average true range over 14 rows; the first true range is high - low.
+ATR_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+ranges AS (
+    SELECT *, lag(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS prev
+    FROM candles
+),
+tr AS (
+    SELECT symbol, timeframe, ts,
+           CASE WHEN prev IS NULL THEN high - low
+                ELSE greatest(high - low, abs(high - prev), abs(low - prev)) END AS true_range
+    FROM ranges
+)
+SELECT symbol, timeframe, ts,
+       CASE WHEN count(true_range) OVER w14 = 14 THEN avg(true_range) OVER w14 END AS atr
+FROM tr
+WINDOW w14 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
