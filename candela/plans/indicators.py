@@ -365,3 +365,60 @@ SELECT symbol, timeframe, ts,
 FROM tr
 WINDOW w14 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 """
+
+# Stochastic %K over 14 rows and %D, its 3-row mean.
+STOCHASTIC_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+extremes AS (
+    SELECT *,
+           CASE WHEN count(low) OVER w14 = 14 THEN min(low) OVER w14 END AS ll,
+           CASE WHEN count(high) OVER w14 = 14 THEN max(high) OVER w14 END AS hh
+    FROM candles
+    WINDOW w14 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+k AS (
+    SELECT symbol, timeframe, ts, ({_div_sql("close - ll", "hh - ll")}) * 100 AS stoch_k FROM extremes
+)
+SELECT symbol, timeframe, ts, stoch_k,
+       CASE WHEN count(stoch_k) OVER w3 = 3 THEN avg(stoch_k) OVER w3 END AS stoch_d
+FROM k
+WINDOW w3 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+# Williams %R over 14 rows.
+WILLIAMS_R_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+extremes AS (
+    SELECT *,
+           CASE WHEN count(low) OVER w14 = 14 THEN min(low) OVER w14 END AS ll,
+           CASE WHEN count(high) OVER w14 = 14 THEN max(high) OVER w14 END AS hh
+    FROM candles
+    WINDOW w14 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts, ({_div_sql("hh - close", "hh - ll")}) * -100 AS williams_r FROM extremes
+"""
+
+# Running close-weighted average price since the series start, and the close over it.
+VWAP_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+running AS (
+    SELECT *, sum(close * volume) OVER s AS cv, sum(volume) OVER s AS v
+    FROM candles
+    WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+w AS (SELECT symbol, timeframe, ts, close, {_div_sql("cv", "v")} AS vwap FROM running)
+SELECT symbol, timeframe, ts, vwap, {_div_sql("close", "vwap")} AS price_vwap_ratio FROM w
+"""
+
+# Bollinger bands: the 20-row mean plus and minus two sample deviations.
+BOLLINGER_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+stats AS (
+    SELECT symbol, timeframe, ts,
+           CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS m,
+           CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS sd
+    FROM candles
+    WINDOW w20 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts, m + sd * 2 AS bb_upper, m - sd * 2 AS bb_lower, m AS bb_middle FROM stats
+"""
