@@ -238,3 +238,24 @@ SELECT symbol, timeframe, ts,
 FROM hits
 WHERE n = 30
 """
+
+# Percent-barrier labels with t = 0.5 over rows i..i+29, current row included; no row dropped.
+PCT_LABELS_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+ahead AS (
+    SELECT symbol, timeframe, ts, close,
+           list(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts
+                             ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING) AS closes
+    FROM candles
+),
+hits AS (
+    SELECT symbol, timeframe, ts,
+           coalesce(list_position(list_transform(closes, lambda x: (x - close) / close * 100 >= 0.5::DOUBLE), true), 0) AS up,
+           coalesce(list_position(list_transform(closes, lambda x: (x - close) / close * 100 <= -0.5::DOUBLE), true), 0) AS down
+    FROM ahead
+)
+SELECT symbol, timeframe, ts,
+       CAST(CASE WHEN up > 0 AND (down = 0 OR up < down) THEN 1
+                 WHEN down > 0 AND (up = 0 OR down < up) THEN 0 ELSE 2 END AS INTEGER) AS target
+FROM hits
+"""

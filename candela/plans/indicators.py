@@ -422,3 +422,29 @@ stats AS (
 )
 SELECT symbol, timeframe, ts, m + sd * 2 AS bb_upper, m - sd * 2 AS bb_lower, m AS bb_middle FROM stats
 """
+
+# Money flow index over 14 rows from typical-price flows split by direction of change.
+MFI_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+typical AS (
+    SELECT *, (high + low + close) / 3 AS tp FROM candles
+),
+flows AS (
+    SELECT *, lag(tp) OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS prev_tp FROM typical
+),
+signed AS (
+    SELECT symbol, timeframe, ts,
+           CASE WHEN tp > prev_tp THEN tp * volume ELSE 0.0 END AS up_flow,
+           CASE WHEN tp < prev_tp THEN tp * volume ELSE 0.0 END AS down_flow
+    FROM flows
+),
+sums AS (
+    SELECT symbol, timeframe, ts, count(up_flow) OVER w14 AS n,
+           sum(up_flow) OVER w14 AS p, sum(down_flow) OVER w14 AS q
+    FROM signed
+    WINDOW w14 AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, timeframe, ts,
+       CASE WHEN n = 14 THEN 100.0 - 100.0 / (1.0 + ({_div_sql("p", "q")})) END AS mfi
+FROM sums
+"""
