@@ -259,3 +259,34 @@ SELECT symbol, timeframe, ts,
                  WHEN down > 0 AND (up = 0 OR down < up) THEN 0 ELSE 2 END AS INTEGER) AS target
 FROM hits
 """
+
+
+def _level_labels_sql(h: int, t: float) -> str:
+    """Level-barrier labels over the ``candles`` relation for horizon ``h`` and threshold ``t``."""
+    return f"""
+    SELECT symbol, timeframe, {h} AS horizon, {t}::DOUBLE AS threshold,
+           CASE WHEN up > 0 AND (down = 0 OR up < down) THEN 1 WHEN down > 0 THEN 0 ELSE 2 END AS target
+    FROM (
+        SELECT symbol, timeframe, len(closes) AS n,
+               coalesce(list_position(list_transform(closes, lambda x: x >= close * (1.0 + {t}::DOUBLE / 100)), true), 0) AS up,
+               coalesce(list_position(list_transform(closes, lambda x: x <= close * (1.0 - {t}::DOUBLE / 100)), true), 0) AS down
+        FROM (
+            SELECT symbol, timeframe, close,
+                   list(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts
+                                     ROWS BETWEEN 1 FOLLOWING AND {h} FOLLOWING) AS closes
+            FROM candles
+        )
+    )
+    WHERE n = {h}
+    """
+
+
+# Label counts per series, horizon (5, 15, 30, 60) and threshold (0.25, 0.5, 1.0 percent).
+LABEL_HORIZON_SWEEP_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+labels AS ({" UNION ALL ".join(_level_labels_sql(h, t) for h in (5, 15, 30, 60) for t in (0.25, 0.5, 1.0))})
+SELECT symbol, timeframe, CAST(horizon AS INTEGER) AS horizon, threshold, CAST(target AS INTEGER) AS target,
+       CAST(count(*) AS BIGINT) AS rows
+FROM labels
+GROUP BY ALL
+"""
