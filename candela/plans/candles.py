@@ -278,3 +278,16 @@ WITH candles AS ({CLEAN_CANDLES_SQL})
 SELECT * FROM candles
 WHERE ts BETWEEN TIMESTAMP '2026-02-16 00:00:00' AND TIMESTAMP '2026-03-02 00:00:00'
 """
+
+# The longest series (most rows; ties by symbol, then timeframe) over its whole span.
+LONGEST_SERIES_SQL = f"""
+WITH candles AS ({CLEAN_CANDLES_SQL}),
+top AS (
+    SELECT symbol, timeframe FROM candles
+    GROUP BY symbol, timeframe
+    ORDER BY count(*) DESC, symbol, timeframe
+    LIMIT 1
+)
+SELECT c.symbol, c.timeframe, c.ts, c.open, c.high, c.low, c.close, c.volume
+FROM candles c JOIN top t ON c.symbol = t.symbol AND c.timeframe = t.timeframe
+"""
