@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from candela.llm.arrow_text import text_slices
 
 _WINDOW = 16  # bytes that decide a boundary: the hash moves on by two bits for each
-_CLEAR_BITS = 5
-_LEAST = 16
+_CLEAR_BITS = 4
+_LEAST = 12
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm import language, packing, passages, quality, token_counts
+from candela.llm import fingerprints, language, packing, passages, quality, token_counts
 from candela.llm.sampling import fold
 from candela.session import job_dir
 
@@ -56,3 +56,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = passages.remove_repeats(docs, job_dir(spark, "passages", tables_dir), into="kept")
     size = lambda c: F.coalesce(F.octet_length(c), F.lit(0)).cast("long")
     return kept.select("doc_id", F.col("kept").alias("text"), size("text").alias("n_bytes"), (size("text") - size("kept")).alias("n_removed"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced copy, and how alike they are."""
+    return fingerprints.fingerprint(_table(spark, tables_dir, "documents"), job_dir(spark, "fingerprints", tables_dir))
