@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from candela.llm.arrow_text import text_slices
@@ -140,6 +141,20 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     return fit_trees({k: sorted(v) for k, v in samples.items()}, order)
 
 
+def _judge(trees: ContextTrees, texts: pa.Array, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and bits per byte (NaN where undetermined) of each text."""
+    if not trees.languages or pa.types.is_null(texts.type):
+        n = len(texts)
+        return np.full(n, UNDETERMINED, object), np.zeros(n), np.full(n, np.nan)
+    lengths = code_lengths(trees, data, at) / np.maximum(np.diff(at), 1)[:, None]
+    best = lengths.argmin(axis=1)
+    least = lengths[np.arange(len(best)), best]
+    share = 1 / np.exp2(least[:, None] - lengths).sum(axis=1)
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    names = np.array([*trees.languages, UNDETERMINED], object)[np.where(letters, best, -1)]
+    return names, np.where(letters, share, 0.0), np.where(letters, least, np.nan)
+
+
 def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, lang_pred, score, bits_per_byte`` for every row, from its whole text.
 
@@ -151,29 +166,29 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
             for part, data, at in text_slices(batch, "text"):
-                if not known.languages:
-                    lengths = np.full((part.num_rows, 1), 8.0)
-                else:
-                    lengths = code_lengths(known, data, at) / np.maximum(np.diff(at), 1)[:, None]
-                best = lengths.argmin(axis=1)
-                least = lengths[np.arange(len(best)), best]
-                share = 1 / np.exp2(least[:, None] - lengths).sum(axis=1)
-                letters = part.column("letters").to_numpy(zero_copy_only=False).astype(bool) & bool(known.languages)
-                names = np.array([*known.languages, UNDETERMINED], object)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id"),
-                        pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
-                        pa.array(np.where(letters, share, 0.0)),
-                        pa.array(np.where(letters, least, np.nan), from_pandas=True),
-                    ],
-                    names=["id", "lang_pred", "score", "bits_per_byte"],
-                )
-
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+                names, share, bits = _judge(shared.value, part.column("text"), data, at)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names, pa.string()), pa.array(share), pa.array(bits, from_pandas=True)], names=["id", "lang_pred", "score", "bits_per_byte"])
+
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(score, f"id {kind}, lang_pred string, score double, bits_per_byte double")
     return found.withColumnRenamed("id", key)
+
+
+def keep_identified(docs: DataFrame, trees: ContextTrees, most_bits: float = 7.0, text: str = "text") -> DataFrame:
+    """The rows, unchanged, whose text is in a learned language.
+
+    Rows without a letter go, and those that even the best tree needs over ``most_bits`` per byte
+    for: eight bits would be no knowledge of the text at all.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, at in text_slices(batch, text):
+                bits = _judge(shared.value, part.column(text), data, at)[2]
+                yield part.filter(pa.array(bits <= most_bits))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -127,3 +127,15 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double, predicted int").withColumnRenamed("id", key)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """The rows, unchanged, whose text scores at least 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, at in text_slices(batch, text):
+                yield part.filter(pa.array(shared.value.score(measure(data, at)) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

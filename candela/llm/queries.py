@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm import fingerprints, language, packing, passages, quality, token_counts
+from candela.llm import fingerprints, language, near_duplicates, packing, passages, quality, token_counts
 from candela.llm.sampling import fold
 from candela.session import job_dir
 
@@ -61,3 +61,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its half-replaced copy, and how alike they are."""
     return fingerprints.fingerprint(_table(spark, tables_dir, "documents"), job_dir(spark, "fingerprints", tables_dir))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document under links of 75 % common five-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), job_dir(spark, "near-duplicates", tables_dir))
