@@ -8,46 +8,55 @@ many documents share it, and appends the new counts.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from candela.llm.arrow_text import text_slices
+
 _STORED = "digest binary, n_tokens long"
-# A single space between two characters that no tokenizer takes for white space always starts a
-# new word of a byte-level tokenizer, so the parts before and after it can be encoded alone.
-_SINGLE_SPACE = re.compile(r"(?<=[^\s\u180e\u200b\ufeff]) (?=[^\s\u180e\u200b\ufeff])")
-_KEPT_WORDS = 300_000
+# A space next to another white-space character; any character that a tokenizer may take for one.
+_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+_UNEVEN = f"{_BLANK} | {_BLANK}"
+_JOINED = 2000
 
 
-def word_counter(definition: str) -> Callable[[str], int]:
-    """A function that counts a text's tokens as the byte-level tokenizer of this JSON definition does.
+def token_counter(definition: str) -> Callable[[pa.Array], np.ndarray]:
+    """A function that counts the tokens of an array of texts as the tokenizer of this JSON definition does.
 
-    Words are encoded by the tokenizer itself, each distinct word once while it stays among the
-    remembered ones. No begin, end or padding tokens are added and nothing is truncated.
+    A lone space always starts a new word of a byte-level tokenizer, so a text's count is the sum
+    over its words, and each distinct word of the array is encoded once. Texts with wider gaps are
+    encoded whole. No begin, end or padding tokens are added and nothing is truncated.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, int] = {}
-
-    def count(text: str) -> int:
-        if not text:
-            return 0
-        words = _SINGLE_SPACE.split(text)
-        first, rest = words[0], words[1:]
-        fresh = list(set(rest).difference(known))
-        if fresh:
-            if len(known) > _KEPT_WORDS:
-                known.clear()
-                fresh = list(set(rest))
-            for i in range(0, len(fresh), 1000):
-                part = fresh[i : i + 1000]
-                known.update(zip(part, (len(e.ids) for e in tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False))))
-        return len(tokenizer.encode(first, add_special_tokens=False).ids) + sum(map(known.__getitem__, rest))
+    opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True  # a space byte
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(texts: pa.Array) -> np.ndarray:
+        words = pc.split_pattern(texts, " ")
+        at = words.offsets.to_numpy() - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        distinct, sizes = coded.dictionary.to_pylist(), np.ones(len(coded.dictionary), np.int64)
+        filled = [i for i, w in enumerate(distinct) if w]
+        for i in range(0, len(filled), _JOINED):
+            part = filled[i : i + _JOINED]
+            ids = np.array(encode([" " + " ".join([distinct[k] for k in part])])[0])
+            sizes[part] = np.diff(np.append(np.flatnonzero(opens_word[ids]), len(ids)))
+        total = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
+        found = total[at[1:]] - total[at[:-1] + 1]  # the first word has no space before it
+        for i in range(0, len(texts), _JOINED):
+            found[i : i + _JOINED] += [len(ids) for ids in encode([distinct[k] for k in coded.indices.to_numpy()[at[:-1][i : i + _JOINED]]])]
+        for i in np.flatnonzero(pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)):
+            found[i] = len(encode([texts[int(i)].as_py()])[0])
+        return found
 
     return count
 
@@ -69,10 +78,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, key: str
     rows = docs.select(F.col(key).alias("id"), filled.alias("text"), F.unhex(F.sha2(filled.cast("binary"), 256)).alias("digest"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        count = word_counter(shared.value)
+        count = token_counter(shared.value)
         for batch in batches:
-            n = [count(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(n, pa.int64())], names=["digest", "n_tokens"])
+            for part, _, _ in text_slices(batch, "text", 8 << 20):
+                counts = count(part.column("text").cast(pa.large_string()))
+                yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     texts = rows.groupBy("digest").agg(F.first("text").alias("text"))
     misses = texts.join(spark.read.schema(_STORED).parquet(stored), "digest", "left_anti")
