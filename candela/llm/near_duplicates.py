@@ -5,8 +5,8 @@ shingles among the first of each, its prefix. A prefix with one shingle more ask
 shingle more, so longer prefixes prove most documents partnerless and let the others leave out
 their most frequent shingles, whose long lists cost most, before anything is compared.
 
-Within the lists that remain, documents are compared with the most typical member first; those
-that link become one component. Only pairs of still separate components are compared after that,
+Within the lists that remain, documents are compared with single members first, the most typical
+one to begin with; those that link become one component. Only pairs of still separate components are compared after that,
 so a large group of copies is never expanded into all its pairs, and no link that could join two
 components is left out.
 """
@@ -24,7 +24,8 @@ from candela.llm.components import merge_components
 from candela.llm.shingles import shingle_sets
 
 _FREQUENT = 0.01  # share of documents from which a shingle goes to the end of the order
-_EXTRA = 20  # one more shared shingle is asked for, for every so many in the set
+_EXTRA = 5  # one more shared shingle is asked for, for every so many in the set
+_PASSES = 4  # comparisons with single members of each list, before all that is still apart is compared
 _BUCKET_BYTES = 64 << 20
 
 
@@ -116,7 +117,10 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
                 found = shingle_sets(data, at, size)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "shingles"])
 
-    whole = save(rows.join(members, "id").mapInArrow(encoded, "id long, shingles binary"), "sets").dropDuplicates(["id"])
+    one = rows.join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
+    # kept partitioned by id, since every pass looks sets up by it
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    whole = save(one.mapInArrow(encoded, "id long, shingles binary"), "sets").repartition(partitions, "id").persist()
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -134,19 +138,27 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
 
     labels = save(members.select("id", F.col("id").alias("comp")), "labels0")
     fits = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    for step in range(3):
+    # the overlap that a link needs, less what can lie beyond the prefixes and in the frequent shingles left out
+    larger = F.greatest("n", "m")
+    beyond = F.ceil(larger * percent / 100) + 1 - F.floor(larger / _EXTRA) + F.floor(larger * percent / 100 / _EXTRA)
+    enough = F.col("shared") + beyond >= F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    for step in range(_PASSES + 1):
         placed = kept.join(labels, "id")
-        if step < 2:  # with the most typical document of each list, another one in the second pass
-            order = F.col("typical") if step == 0 else F.xxhash64("id").cast("double")
+        lists = placed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
+        placed = placed.join(lists, "shingle")  # lists within one component have nothing left to say
+        if step < _PASSES:  # the most typical document of each list, then any
+            order = F.col("typical") if step == 0 else F.xxhash64("id", F.lit(step)).cast("double")
             heads = placed.groupBy("shingle").agg(F.max(F.struct(order.alias("o"), "id", "comp", "n")).alias("h")).select("shingle", F.col("h.id").alias("b"), F.col("h.comp").alias("b_comp"), F.col("h.n").alias("m"))
-        else:  # all that is still apart
+            apart = F.col("comp") != F.col("b_comp")
+        else:
             heads = placed.select("shingle", F.col("id").alias("b"), F.col("comp").alias("b_comp"), F.col("n").alias("m"))
-        apart = (F.col("comp") != F.col("b_comp")) if step < 2 else (F.col("comp") < F.col("b_comp"))
-        if step == 2:  # lists within one component have nothing left to say
-            open_lists = placed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
-            placed, heads = placed.join(open_lists, "shingle"), heads.join(open_lists, "shingle")
-        pairs = placed.join(heads, "shingle").where(apart & fits).select(F.col("id").alias("a"), "b").distinct()
-        labels = save(merge_components(labels, compare(pairs, f"linked{step}"), f"{work_dir}/merge{step}"), f"labels{step + 1}")
+            apart = F.col("comp") < F.col("b_comp")
+        pairs = placed.join(heads, "shingle").where(apart & fits).groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared")).where(enough)
+        if step < _PASSES:  # the most promising ones; the last pass leaves nothing out
+            best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+            pairs = pairs.withColumn("place", F.row_number().over(best)).where("place <= 3")
+        labels = save(merge_components(labels, compare(pairs.select("a", "b"), f"linked{step}"), f"{work_dir}/merge{step}"), f"labels{step + 1}")
+    whole.unpersist()
 
     named = same.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select("digest", F.coalesce("comp", "rep").alias("comp"))
     result = sets.join(named, "digest", "left")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm import fingerprints, language, near_duplicates, packing, passages, quality, token_counts
+from candela.llm import fingerprints, language, near_duplicates, nearest, packing, passages, pieces, quality, token_counts
 from candela.llm.sampling import fold
 from candela.session import job_dir
 
@@ -66,3 +66,14 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document under links of 75 % common five-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), job_dir(spark, "near-duplicates", tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as ids of the 32k piece vocabulary, and whether they decode to the same text."""
+    return pieces.encode_pieces(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
