@@ -40,7 +40,7 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = token_counts.count_tokens(
         _table(spark, tables_dir, "documents"),
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-        job_dir(spark, "token-counts", tables_dir, fresh=False),
+        job_dir(spark, "token-counts", tables_dir, fresh=False, follow_changes=False),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
 
