@@ -44,6 +44,11 @@ def finite_rows(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return table.where(finite(inputs))
 
 
+def bounded_values(table: DataFrame, inputs: Sequence[str], largest: float = 1e300) -> DataFrame:
+    """Every row, with infinities as the largest finite values: trees only need the order kept."""
+    return table.withColumns({c: F.greatest(F.least(F.col(c).cast("double"), F.lit(largest)), F.lit(-largest)) for c in inputs})
+
+
 def with_balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Add ``n / (k * n_c)`` per row; the weight table has one row per class."""
     w = class_weights(train, label).select(F.col("target").alias(label), F.col("weight").alias(WEIGHT))

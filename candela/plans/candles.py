@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +71,7 @@ def merge_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_candle_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fetch runs one at a time into a persistent candle table; resumes after a stop."""
-    table = U.CandleTable(spark, job_dir(spark, "upsert_candle_pages", tables_dir, fresh=False))
+    table = U.CandleTable(spark, job_dir(spark, "upsert_candle_pages", tables_dir, fresh=False, follow_changes=False))
     table.apply_all(read_table(spark, tables_dir, "candle_pages"))
     return table.read().select(*CANDLE_COLUMNS)
 
@@ -133,28 +135,23 @@ def cached_candles_for(
     return spark.read.parquet(attempt).select(*CANDLE_COLUMNS)
 
 
-def _clean(s: str) -> str:
-    return "".join(ch if ch.isalnum() else "-" for ch in s)
-
-
 def _entry_name(symbol: str, timeframe: str, start: str, end: str) -> str:
-    return "__".join(_clean(s) for s in (symbol, timeframe, start, end))
+    """A folder name that no other series or range shares."""
+    return hashlib.sha256(json.dumps([symbol, timeframe, start, end]).encode()).hexdigest()
 
 
 def cached_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest series over its whole span, through the cache (built on first call)."""
+    configure(spark)
+    bound = lambda ts: F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     series = (
         candles(spark, tables_dir)
         .groupBy("symbol", "timeframe")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+        .agg(F.count(F.lit(1)).alias("n"), bound(F.min("ts")).alias("lo"), bound(F.max("ts")).alias("hi"))
         .orderBy(F.desc("n"), "symbol", "timeframe")
         .first()
     )
-    configure(spark)
-    fmt = "%Y-%m-%dT%H:%M:%S.%fZ"
-    return cached_candles_for(
-        spark, tables_dir, series["symbol"], series["timeframe"], series["lo"].strftime(fmt), series["hi"].strftime(fmt)
-    )
+    return cached_candles_for(spark, tables_dir, series["symbol"], series["timeframe"], series["lo"], series["hi"])
 
 
 def read_candles_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,12 +47,12 @@ def fit_compact(spark: SparkSession, tables_dir: str) -> tuple[Bundle, DataFrame
     """Fit the staged forest on the written compact train files.
 
     Features and targets are paired back from their files, refusing unmatched
-    keys; rows with infinite inputs are removed and counted.
+    keys. Every row is used, infinite inputs as very large values.
     """
     out = job_dir(spark, "train_compact_model", tables_dir)
     paths = DS.write_compact_split(spark, compact_prepared(spark, tables_dir), out)
     train = DS.read_split(spark, paths["train_features"], paths["train_targets"])
-    kept = T.finite_rows(train, COMPACT_INPUTS)
+    kept = T.bounded_values(train, COMPACT_INPUTS)
     model = T.fit_preset(kept, COMPACT_INPUTS, "staged")
     dist = {str(r["target"]): r["n"] for r in kept.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
     imp = classifier_importances(model)
@@ -143,7 +143,7 @@ def feature_importance(spark: SparkSession, tables_dir: str, k: int | None = Non
 def training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, parameters, counts, classes, distribution and training accuracy of the compact forest."""
     bundle = compact_bundle(spark, tables_dir)
-    train = T.finite_rows(compact_prepared(spark, tables_dir).where(F.col("split") == "train"), COMPACT_INPUTS)
+    train = T.bounded_values(compact_prepared(spark, tables_dir).where(F.col("split") == "train"), COMPACT_INPUTS)
     return T.training_summary(bundle.model, train, COMPACT_INPUTS)
 
 

@@ -41,21 +41,36 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def input_tag(path: str) -> str:
-    """Short stable name for an input location, so outputs of different inputs never mix."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+def input_tag(spark: SparkSession, path: str, follow_changes: bool) -> str:
+    """Short stable name for an input location, so outputs of different inputs never mix.
+
+    With ``follow_changes`` the name also stands for the files found there now (names, sizes and
+    modification times), so what was derived from replaced files is not found again.
+    """
+    state = [path.rstrip("/")]
+    if follow_changes:
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+        state += sorted(found)
+    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, tables_dir: str, *, fresh: bool = True) -> str:
+def job_dir(spark: SparkSession, job: str, tables_dir: str, *, fresh: bool = True, follow_changes: bool = True) -> str:
     """Folder for one job's outputs over one input.
 
     ``fresh`` gives a new folder per run, so a run never overwrites or removes
     what another run wrote; ``fresh=False`` gives the stable folder used for
     state that must survive restarts (caches, merge logs, stream checkpoints).
-    Stable folders are keyed by the library version as well, so a cache built
-    by an older version is never read by a newer one.
+    Stable folders are keyed by the library version and the input's current
+    files as well, so nothing derived by an older version or from replaced
+    tables is read again.  ``follow_changes=False`` keeps the folder while the
+    input grows, for tables that take in new rows by themselves.
     """
     from candela import __version__
 
-    base = f"{shared_root(spark)}/candela/{job}/{input_tag(tables_dir)}-v{__version__}"
+    base = f"{shared_root(spark)}/candela/{job}/{input_tag(spark, tables_dir, follow_changes and not fresh)}-v{__version__}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base

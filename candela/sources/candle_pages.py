@@ -18,8 +18,8 @@ CANDLE_KEYS = ("symbol", "timeframe", "ts")
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 CANDLE_COLUMNS = CANDLE_KEYS + PRICE_COLUMNS
 
-# Epoch milliseconds beyond this magnitude cannot be a candle time.
-_MAX_EPOCH_MS = 1e14
+# Epoch milliseconds from this magnitude on do not fit a timestamp.
+_MAX_EPOCH_MS = 9.2e15
 
 
 def _epoch_to_ts(e):

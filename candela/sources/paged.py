@@ -91,8 +91,6 @@ def read_slice(client, symbol: str, timeframe: str, start_ms: int, end_ms: int,
                     *(None if v is None else float(v) for v in row[1:6]),
                 )
         cursor = int(page[-1][0]) + 1
-        if len(page) < page_size:
-            return
         if pause > 0:
             time.sleep(pause)
 

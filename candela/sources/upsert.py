@@ -43,7 +43,7 @@ class CandleTable:
         schema = "symbol string, timeframe string, ts timestamp, open double, high double, low double, close double, volume double"
         if not paths:
             return self.spark.createDataFrame([], schema)
-        runs = self.spark.read.option("basePath", f"{self.root}/runs").parquet(*paths)
+        runs = self.spark.read.schema(schema).option("basePath", f"{self.root}/runs").parquet(*paths)
         return runs.select(*CP.CANDLE_COLUMNS)
 
     def apply_run(self, pages: DataFrame, fetch_id: int) -> bool:
