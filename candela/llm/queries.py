@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm import fingerprints, language, near_duplicates, nearest, packing, passages, pieces, quality, token_counts
+from candela.llm import fingerprints, language, near_duplicates, nearest, packing, passages, pieces, quality, repeats, token_counts
 from candela.llm.sampling import fold
 from candela.session import job_dir
 
@@ -77,3 +77,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as ids of the 32k piece vocabulary, and whether they decode to the same text."""
     return pieces.encode_pieces(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the bytes of strings of 200 bytes that stand elsewhere."""
+    cut = repeats.remove_repeated_strings(_table(spark, tables_dir, "documents"), job_dir(spark, "repeats", tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
