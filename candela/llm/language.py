@@ -57,6 +57,8 @@ def fit_trees(samples: dict[str, list[bytes]], order: int = 4, max_contexts: int
     ``max_contexts`` bounds the tree: rarer contexts fall back to their shorter suffix.
     """
     languages = sorted(k for k, texts in samples.items() if any(texts))
+    if not languages:
+        return ContextTrees([], order, np.zeros((2, 256), np.int32), np.zeros((512, 0), np.float16))
     counted = [_gram_counts([t for t in samples[k] if t], order) for k in languages]
     bits = [np.full((1, 256, len(languages)), 8.0)]  # node 0: no statistics, every byte alike
     child = np.zeros((max_contexts * 2 + 2, 256), np.int32)
