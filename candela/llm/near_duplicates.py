@@ -1,12 +1,16 @@
 """Near-duplicate documents: a set-similarity join with adaptive multi-match prefixes.
 
-Documents are sets of word shingles in one global order. Two sets that are similar enough must share
-shingles among the first of each, its prefix. A prefix with one shingle more asks for one shared
-shingle more, so longer prefixes prove most documents partnerless and let the others leave out
-their most frequent shingles, whose long lists cost most, before anything is compared.
+Documents are sets of word shingles, in one global order with the rarest shingle first. Two sets that
+are similar enough share shingles among the first of each, its prefix. A prefix with one shingle
+more asks for one shared shingle more, so each document takes the length whose lists promise the
+least work. A document whose prefix holds only shingles of its own has no partner at all, which
+settles most of them before anything is compared.
 
-Within the lists that remain, documents are compared with single members first, the most typical
-one to begin with; those that link become one component. Only pairs of still separate components are compared after that,
+Shingles travel packed: once by shingle, to count the documents that hold it, and once by document,
+to choose the prefixes. Only shingles found in two documents go on, and they suffice to compare sets.
+
+Documents are first compared with single members of the lists of a few shingles; those that link
+become one component. Only pairs of still separate components are compared by their whole prefixes,
 so a large group of copies is never expanded into all its pairs, and no link that could join two
 components is left out.
 """
@@ -23,21 +27,45 @@ from candela.llm.arrow_text import text_slices
 from candela.llm.components import merge_components
 from candela.llm.shingles import shingle_sets
 
-_FREQUENT = 0.01  # share of documents from which a shingle goes to the end of the order
-_EXTRA = 5  # one more shared shingle is asked for, for every so many in the set
-_PASSES = 4  # comparisons with single members of each list, before all that is still apart is compared
-_BUCKET_BYTES = 64 << 20
+_FREQUENT = 0.01  # share of documents from which the list of a shingle is spread over many tasks
+_COMPARISON = 20  # cost of comparing two sets, in list entries read
+_PASSES = 3  # comparisons with single list members, before all that is still apart is compared
+_SAMPLE = 8  # shingles of each document whose lists these use
+_BUCKET_BYTES = 12 << 20  # text whose shingles one task sorts
+_WIDTH = 6  # bytes kept of a shingle's hash; the others choose its bucket
+
+
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The low bytes of each hash."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :_WIDTH].tobytes()
+
 
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    """Hashes from their low bytes, as non-negative numbers."""
+    whole = np.zeros((len(packed) // _WIDTH, 8), np.uint8)
+    whole[:, :_WIDTH] = np.frombuffer(packed, np.uint8).reshape(-1, _WIDTH)
+    return whole.view(np.int64).ravel()
+
+
+def choose_prefix(counts: np.ndarray, need: int) -> tuple[int, int]:
+    """Length of a prefix and the shared shingles it asks for, at the least estimated cost.
+
+    ``counts`` are the lengths of the lists of a document's repeated shingles, shortest first; a
+    partner shares at least ``need`` of them. A prefix that asks for ``k`` shared shingles reads all its
+    lists and compares at most their total length over ``k`` documents.
+    """
+    asked = np.arange(1, need + 1)
+    read = np.cumsum(counts, dtype=np.float64)[len(counts) - need :]
+    best = int(np.argmin(read * (1 + _COMPARISON / asked)))
+    return len(counts) - need + best + 1, best + 1
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles in the global order: frequent ones last, otherwise by hash."""
-    n = len(shingles)
-    length = n - -(-percent * n // 100) + 1 + n // _EXTRA
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        common = frequent[at] == shingles
-        shingles = np.concatenate([shingles[~common], shingles[common]])
-    return shingles[:length]
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal rows."""
+    new = np.zeros(max(len(columns[0]) - 1, 0), bool)
+    for c in columns:
+        new |= c[1:] != c[:-1]
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(columns[0])]]) if len(columns[0]) else np.zeros(1, np.int64)
 
 
 def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -46,9 +74,9 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
     Documents link when ``100 * |intersection| >= percent * |union|`` of their distinct shingles of
     ``size`` words. ``component_id`` is the smallest id that links reach. Fewer words than ``size``
     form one shingle; a null text or one without words has none and links with nothing. Rows that
-    share an id count as one document for linking, with the set of one of them; rows without an id
-    are left out, other columns are ignored. ``work_dir`` is a folder of this run that all executors
-    reach.
+    share an id count as documents of their own; rows without an id are left out, other columns are
+    ignored. Equal sets are known by a 64-bit hash. ``work_dir`` is a folder of this run that all
+    executors reach.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
@@ -57,109 +85,141 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
         frame.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
+    def named_sets(data, at):
+        sets = shingle_sets(data, at, size)
+        return sets, np.fromiter((xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets), np.uint64, len(sets)).view(np.int64)
+
     def measure(batches):
         for batch in batches:
             for part, data, at in text_slices(batch, "text"):
-                sets = shingle_sets(data, at, size)
-                named = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(named, pa.binary()), pa.nulls(len(sets), pa.int64())], names=["id", "n", "digest", "shingle"])
+                sets, names = named_sets(data, at)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names), pa.nulls(len(sets), pa.int64())], names=["id", "n", "name", "shingle"])
                 token, seen = np.unique(np.concatenate(sets), return_counts=True)
                 often = seen >= max(3, _FREQUENT * len(sets))
-                yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(seen[often], pa.int64()), pa.nulls(int(often.sum()), pa.binary()), pa.array(token[often].view(np.int64))], names=["id", "n", "digest", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(seen[often], pa.int64()), pa.nulls(int(often.sum()), pa.int64()), pa.array(token[often].view(np.int64))], names=["id", "n", "name", "shingle"])
 
-    measured = save(rows.mapInArrow(measure, "id long, n long, digest binary, shingle long"), "measured")
-    sets = measured.where("id is not null").select("id", "n", "digest")
+    measured = save(rows.mapInArrow(measure, "id long, n long, name long, shingle long"), "measured")
+    sets = measured.where("id is not null").select("id", "n", "name")
     total = sets.count()
     # at most (mean set size / _FREQUENT) shingles can be in that share of all documents
     often = measured.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= _FREQUENT * total)
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in often.select("shingle").toLocalIterator()], np.int64).view(np.uint64)))
-    same = save(sets.where("digest is not null").groupBy("digest").agg(F.min("id").alias("rep"), F.min("n").alias("n")), "same")
-    reps = same.select(F.col("rep").alias("id"), "n").groupBy("id").agg(F.min("n").alias("n"))
-
     buckets = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES) + 12
 
-    def prefixes(batches):
-        for batch in batches:
-            for part, data, at in text_slices(batch, "text", 16 << 20):
-                firsts = [prefix(s, frequent.value, percent) for s in shingle_sets(data, at, size)]
-                ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in firsts])
-                flat = np.concatenate(firsts)
-                bucket = (flat % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                found = [(k, flat[order[a:b]].tobytes(), ids[order[a:b]].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))] if found else [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.binary())], names=["bucket", "shingles", "ids"])
+    def by_bucket(bucket, *columns):
+        """Each bucket's number and its part of every column."""
+        order = np.argsort(bucket, kind="stable")
+        cuts = _runs(bucket[order])
+        columns = [c[order] for c in columns]
+        return [(int(bucket[order[a]]), *(c[a:b] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:])]
 
-    def repeated(group: pa.Table) -> pa.Table:
-        join = lambda c, t: np.frombuffer(b"".join(group.column(c).to_pylist()), t)
-        shingles, ids = join("shingles", np.int64), join("ids", np.int64)
-        order = np.argsort(shingles)
-        shingles = shingles[order]
-        again = shingles[1:] == shingles[:-1]
-        keep = np.append(again, False) | np.append(False, again)
-        return pa.table({"shingle": shingles[keep], "id": ids[order][keep]})
-
-    packed = rows.mapInArrow(prefixes, "bucket long, shingles binary, ids binary")
-    posted = save(packed.groupBy("bucket").applyInArrow(repeated, "shingle long, id long"), "posted")
-    posted = posted.distinct().join(reps, "id")
-    lists = posted.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    posted = save(posted.join(lists, "shingle"), "lists")
-    asked = 1 + F.floor(F.col("n") * percent / 100 / _EXTRA)  # a partner is at least so large
-    ranked = posted.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("df", "shingle")))
-    shared = posted.groupBy("id").agg(F.count("*").alias("shared"), F.avg("df").alias("typical"))
-    kept = save(ranked.join(shared, "id").where(F.col("rank") <= F.col("shared") - asked + 1).select("shingle", "id", "n", "typical"), "candidates")
-
-    members = kept.select("id").distinct()
-
-    def encoded(batches):
+    def scatter(batches):
+        """All shingles of each set once per slice; those of ``frequent`` spread by document."""
         for batch in batches:
             for part, data, at in text_slices(batch, "text"):
-                found = shingle_sets(data, at, size)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "shingles"])
+                found, names = named_sets(data, at)
+                once = np.unique(names, return_index=True)[1]
+                lengths = np.array([len(found[i]) for i in once], np.int64)
+                flat = np.concatenate([found[i] for i in once])
+                name, n = np.repeat(names[once], lengths), np.repeat(lengths, lengths)
+                bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                if len(frequent.value):
+                    common = frequent.value[np.minimum(np.searchsorted(frequent.value, flat), len(frequent.value) - 1)] == flat
+                    bucket[common] = buckets + (name[common].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                packs = [(k, pack_hashes(s), i.tobytes(), m.astype(np.int32).tobytes()) for k, s, i, m in by_bucket(bucket, flat, name, n)]
+                if packs:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packs), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["bucket", "shingles", "names", "sizes"])
+
+    def joined(group: pa.Table, column: str, kind) -> np.ndarray:
+        return np.frombuffer(b"".join(group.column(column).to_pylist()), kind)
 
-    one = rows.join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
-    # kept partitioned by id, since every pass looks sets up by it
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    whole = save(one.mapInArrow(encoded, "id long, shingles binary"), "sets").repartition(partitions, "id").persist()
+    def repeated(group: pa.Table) -> pa.Table:
+        """Shingles of several documents, with the number of these, packed by document."""
+        hot = group.column("bucket")[0].as_py() >= buckets
+        shingle, name, n = unpack_hashes(b"".join(group.column("shingles").to_pylist())), joined(group, "names", np.int64), joined(group, "sizes", np.int32)
+        order = np.argsort(shingle)
+        if not hot:
+            again = shingle[order[1:]] == shingle[order[:-1]]
+            order = order[np.append(again, False) | np.append(False, again)]
+        shingle, name, n = shingle[order], name[order], n[order]
+        order = np.lexsort((name, shingle))
+        order = order[_runs(shingle[order], name[order])[:-1]]  # a set met in several slices counts once
+        shingle, name, n = shingle[order], name[order], n[order]
+        count = np.diff(_runs(shingle))
+        count = np.repeat(count, count)
+        if hot:
+            count = np.full(len(count), np.iinfo(np.int32).max)
+        keep = count > 1
+        packs = by_bucket((name[keep].view(np.uint64) % np.uint64(buckets)).astype(np.int64), shingle[keep], name[keep], n[keep], count[keep].astype(np.int32))
+        packs = [(k, pack_hashes(s), i.tobytes(), m.tobytes(), c.tobytes()) for k, s, i, m, c in packs]
+        return pa.table([pa.array([p[j] for p in packs], pa.binary() if j else pa.int64()) for j in range(5)], names=["bucket", "shingles", "names", "sizes", "counts"])
+
+    def prefixes(group: pa.Table) -> pa.Table:
+        """The documents that may have partners: repeated shingles, prefix, and how many of it to share."""
+        shingle, name = unpack_hashes(b"".join(group.column("shingles").to_pylist())), joined(group, "names", np.int64)
+        n, count = joined(group, "sizes", np.int32), joined(group, "counts", np.int32)
+        order = np.lexsort((shingle, count, name))
+        shingle, name, n, count = shingle[order], name[order], n[order], count[order]
+        cuts, out = _runs(name), []
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            need = -(-percent * int(n[a]) // 100)
+            if b - a >= need:
+                length, asked = choose_prefix(count[a:b], need)
+                out.append((int(name[a]), int(n[a]), asked, float(np.log(count[a:b]).mean()), pack_hashes(np.sort(shingle[a:b])), shingle[a : a + length]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array([o[j] for o in out], t) for j, t in enumerate(kinds)], names=["id", "n", "asked", "typical", "shingles", "prefix"])
+
+    packed = rows.mapInArrow(scatter, "bucket long, shingles binary, names binary, sizes binary")
+    shared = packed.groupBy("bucket").applyInArrow(repeated, "bucket long, shingles binary, names binary, sizes binary, counts binary")
+    candidates = save(shared.groupBy("bucket").applyInArrow(prefixes, "id long, n long, asked long, typical double, shingles binary, prefix array<long>"), "candidates")
+
+    @F.pandas_udf("array<long>")
+    def sample(shingles: pd.Series) -> pd.Series:
+        return pd.Series([unpack_hashes(s[: _SAMPLE * _WIDTH]) for s in shingles])
 
     @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        def alike(x: bytes, y: bytes) -> bool:
-            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+    def linked(a: pd.Series, b: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+        def common(x: bytes, y: bytes) -> int:
+            both = np.concatenate([unpack_hashes(x), unpack_hashes(y)])
             both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            return 100 * common >= percent * (len(both) - common)
+            return int((both[1:] == both[:-1]).sum())
 
-        return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
+        both = np.array([common(x, y) for x, y in zip(a, b)], np.int64)
+        return pd.Series(100 * both >= percent * (n.to_numpy() + m.to_numpy() - both))
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda c: whole.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set"))
-        return save(pairs.join(side("a"), "a").join(side("b"), "b").where(linked("a_set", "b_set")).select("a", "b"), name)
+        side = lambda c: candidates.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set"))
+        heads = side("b").join(pairs.select("b").distinct(), "b")
+        return save(pairs.join(side("a"), "a").join(heads, "b").where(linked("a_set", "b_set", "n", "m")).select("a", "b"), name)
+
+    def merged(labels: DataFrame, pairs: DataFrame, step: int) -> DataFrame:
+        pairs = save(pairs.select("a", "b", "n", "m"), f"pairs{step}")
+        return save(merge_components(labels, compare(pairs, f"linked{step}"), f"{work_dir}/merge{step}"), f"labels{step + 1}")
 
-    labels = save(members.select("id", F.col("id").alias("comp")), "labels0")
     fits = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    # the overlap that a link needs, less what can lie beyond the prefixes and in the frequent shingles left out
-    larger = F.greatest("n", "m")
-    beyond = F.ceil(larger * percent / 100) + 1 - F.floor(larger / _EXTRA) + F.floor(larger * percent / 100 / _EXTRA)
-    enough = F.col("shared") + beyond >= F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-    for step in range(_PASSES + 1):
-        placed = kept.join(labels, "id")
-        lists = placed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
-        placed = placed.join(lists, "shingle")  # lists within one component have nothing left to say
-        if step < _PASSES:  # the most typical document of each list, then any
-            order = F.col("typical") if step == 0 else F.xxhash64("id", F.lit(step)).cast("double")
-            heads = placed.groupBy("shingle").agg(F.max(F.struct(order.alias("o"), "id", "comp", "n")).alias("h")).select("shingle", F.col("h.id").alias("b"), F.col("h.comp").alias("b_comp"), F.col("h.n").alias("m"))
-            apart = F.col("comp") != F.col("b_comp")
-        else:
-            heads = placed.select("shingle", F.col("id").alias("b"), F.col("comp").alias("b_comp"), F.col("n").alias("m"))
-            apart = F.col("comp") < F.col("b_comp")
-        pairs = placed.join(heads, "shingle").where(apart & fits).groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared")).where(enough)
-        if step < _PASSES:  # the most promising ones; the last pass leaves nothing out
-            best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-            pairs = pairs.withColumn("place", F.row_number().over(best)).where("place <= 3")
-        labels = save(merge_components(labels, compare(pairs.select("a", "b"), f"linked{step}"), f"{work_dir}/merge{step}"), f"labels{step + 1}")
-    whole.unpersist()
-
-    named = same.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select("digest", F.coalesce("comp", "rep").alias("comp"))
-    result = sets.join(named, "digest", "left")
-    return result.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("comp", "id").alias("component_id"))
+    labels = save(candidates.select("id", F.col("id").alias("comp")), "labels0")
+    sampled = save(candidates.select("id", "n", "typical", F.explode(sample("shingles")).alias("shingle")), "sampled")
+    for step in range(_PASSES):  # with the most typical document of each list, then with any
+        order = F.col("typical") if step == 0 else F.xxhash64("id", F.lit(step)).cast("double")
+        placed = sampled.join(labels, "id")
+        heads = placed.groupBy("shingle").agg(F.max(F.struct(order.alias("o"), "id", "comp", "n")).alias("h"))
+        heads = heads.select("shingle", F.col("h.id").alias("b"), F.col("h.comp").alias("b_comp"), F.col("h.n").alias("m"))
+        pairs = placed.join(heads, "shingle").where((F.col("comp") != F.col("b_comp")) & fits)
+        pairs = pairs.groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared"))
+        best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+        labels = merged(labels, pairs.withColumn("place", F.row_number().over(best)).where("place <= 2"), step)
+
+    # lists within one component have nothing left to say
+    listed = candidates.select("id", "n", "asked", "prefix").join(labels, "id").select("id", "n", "asked", "comp", F.explode("prefix").alias("shingle"))
+    mixed = listed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
+    apart = save(listed.join(mixed, "shingle"), "apart")
+    others = apart.select("shingle", F.col("id").alias("b"), F.col("comp").alias("b_comp"), F.col("n").alias("m"), F.col("asked").alias("b_asked"))
+    pairs = apart.join(others, "shingle").where((F.col("comp") < F.col("b_comp")) & fits)
+    pairs = pairs.groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least"))
+    labels = merged(labels, pairs.where("shared >= least"), _PASSES)
+
+    # a component is named by its smallest document id; equal sets share one name
+    grouped = sets.where("n > 0").join(labels.withColumnRenamed("id", "name"), "name", "left").select("id", "n", F.coalesce("comp", "name").alias("comp"))
+    smallest = grouped.groupBy("comp").agg(F.min("id").alias("component_id"))
+    result = grouped.join(smallest, "comp").select("id", "n", "component_id").unionByName(sets.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
+    return result.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")
