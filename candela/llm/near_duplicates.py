@@ -29,7 +29,7 @@ from candela.llm.shingles import shingle_sets
 
 _FREQUENT = 0.01  # share of documents from which the list of a shingle is spread over many tasks
 _COMPARISON = 20  # cost of comparing two sets, in list entries read
-_PASSES = 3  # comparisons with single list members, before all that is still apart is compared
+_PASSES = 5  # comparisons with single list members, before all that is still apart is compared
 _SAMPLE = 8  # shingles of each document whose lists these use
 _BUCKET_BYTES = 12 << 20  # text whose shingles one task sorts
 _WIDTH = 6  # bytes kept of a shingle's hash; the others choose its bucket
@@ -165,13 +165,13 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
             need = -(-percent * int(n[a]) // 100)
             if b - a >= need:
                 length, asked = choose_prefix(count[a:b], need)
-                out.append((int(name[a]), int(n[a]), asked, float(np.log(count[a:b]).mean()), pack_hashes(np.sort(shingle[a:b])), shingle[a : a + length]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
-        return pa.table([pa.array([o[j] for o in out], t) for j, t in enumerate(kinds)], names=["id", "n", "asked", "typical", "shingles", "prefix"])
+                out.append((int(name[a]), int(n[a]), b - a, asked, float(np.log(count[a:b]).mean()), pack_hashes(np.sort(shingle[a:b])), shingle[a : a + length]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array([o[j] for o in out], t) for j, t in enumerate(kinds)], names=["id", "n", "known", "asked", "typical", "shingles", "prefix"])
 
     packed = rows.mapInArrow(scatter, "bucket long, shingles binary, names binary, sizes binary")
     shared = packed.groupBy("bucket").applyInArrow(repeated, "bucket long, shingles binary, names binary, sizes binary, counts binary")
-    candidates = save(shared.groupBy("bucket").applyInArrow(prefixes, "id long, n long, asked long, typical double, shingles binary, prefix array<long>"), "candidates")
+    candidates = save(shared.groupBy("bucket").applyInArrow(prefixes, "id long, n long, known long, asked long, typical double, shingles binary, prefix array<long>"), "candidates")
 
     @F.pandas_udf("array<long>")
     def sample(shingles: pd.Series) -> pd.Series:
@@ -196,25 +196,30 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
         pairs = save(pairs.select("a", "b", "n", "m"), f"pairs{step}")
         return save(merge_components(labels, compare(pairs, f"linked{step}"), f"{work_dir}/merge{step}"), f"labels{step + 1}")
 
-    fits = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    # a link needs an overlap of (n + m) * percent / (100 + percent), all of it repeated shingles
+    allows = lambda overlap: overlap * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    fits = allows(F.least("n", "m", "known", "b_known"))
     labels = save(candidates.select("id", F.col("id").alias("comp")), "labels0")
-    sampled = save(candidates.select("id", "n", "typical", F.explode(sample("shingles")).alias("shingle")), "sampled")
-    for step in range(_PASSES):  # with the most typical document of each list, then with any
-        order = F.col("typical") if step == 0 else F.xxhash64("id", F.lit(step)).cast("double")
+    sampled = save(candidates.select("id", "n", "known", "typical", F.explode(sample("shingles")).alias("shingle")), "sampled")
+    for step in range(_PASSES):  # with the most typical document of each list, then with any, another one in each
+        order = F.col("typical") if step == 0 else F.xxhash64("id", "shingle", F.lit(step)).cast("double")
         placed = sampled.join(labels, "id")
-        heads = placed.groupBy("shingle").agg(F.max(F.struct(order.alias("o"), "id", "comp", "n")).alias("h"))
-        heads = heads.select("shingle", F.col("h.id").alias("b"), F.col("h.comp").alias("b_comp"), F.col("h.n").alias("m"))
+        heads = placed.groupBy("shingle").agg(F.max(F.struct(order.alias("o"), "id", "comp", "n", "known")).alias("h"))
+        heads = heads.select("shingle", F.col("h.id").alias("b"), F.col("h.comp").alias("b_comp"), F.col("h.n").alias("m"), F.col("h.known").alias("b_known"))
         pairs = placed.join(heads, "shingle").where((F.col("comp") != F.col("b_comp")) & fits)
         pairs = pairs.groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared"))
         best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-        labels = merged(labels, pairs.withColumn("place", F.row_number().over(best)).where("place <= 2"), step)
+        labels = merged(labels, pairs.withColumn("place", F.row_number().over(best)).where("place <= 4"), step)
 
     # lists within one component have nothing left to say
-    listed = candidates.select("id", "n", "asked", "prefix").join(labels, "id").select("id", "n", "asked", "comp", F.explode("prefix").alias("shingle"))
+    listed = candidates.join(labels, "id").select("id", "n", "known", "asked", "comp", F.posexplode("prefix").alias("at", "shingle"))
+    listed = listed.withColumn("rest", F.col("known") - F.col("at")).drop("at")
     mixed = listed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
     apart = save(listed.join(mixed, "shingle"), "apart")
-    others = apart.select("shingle", F.col("id").alias("b"), F.col("comp").alias("b_comp"), F.col("n").alias("m"), F.col("asked").alias("b_asked"))
-    pairs = apart.join(others, "shingle").where((F.col("comp") < F.col("b_comp")) & fits)
+    others = apart.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "known", "asked", "comp", "rest"))).withColumnsRenamed({"b_id": "b", "b_n": "m"})
+    # of the shared shingles asked for, even the last leaves enough others behind it
+    reaches = allows(F.least("rest", "b_rest") + F.least("asked", "b_asked") - 1)
+    pairs = apart.join(others, "shingle").where((F.col("comp") < F.col("b_comp")) & fits & reaches)
     pairs = pairs.groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least"))
     labels = merged(labels, pairs.where("shared >= least"), _PASSES)
 
