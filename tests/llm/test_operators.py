@@ -136,6 +136,15 @@ def test_near_duplicates_equal_all_pairs(docs, none, tmp_path):
     assert len(shingle_sets(np.frombuffer(b"A b c d e A B c d e", np.uint8), np.array([0, 19]))[0]) == 5
 
 
+def test_near_duplicate_prefixes_cover_every_partner():
+    hashes = np.array([0, 1, (1 << 48) - 1], np.uint64)
+    assert near_duplicates.unpack_hashes(near_duplicates.pack_hashes(hashes)).tolist() == hashes.tolist()
+    for counts in ([2] * 9, [2, 2, 3, 50, 900], [7]):
+        for need in range(1, len(counts) + 1):
+            length, asked = near_duplicates.choose_prefix(np.array(counts), need)
+            assert 1 <= asked <= need and length - asked == len(counts) - need
+
+
 def test_fingerprints_estimate_likeness(docs, none, tmp_path):
     found = by_id(fingerprints.fingerprint(docs, str(tmp_path / "a")))
     assert len(found) == len(TEXTS) and found[0]["fingerprint"] == found[1]["fingerprint"] != found[9]["fingerprint"]
