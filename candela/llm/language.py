@@ -51,6 +51,16 @@ def _gram_counts(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray
     return np.unique(grams[inside], return_counts=True)
 
 
+def _prices(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of every byte after each context, from its counts there and its price one byte shorter."""
+    seen, total = counts > 0, counts.sum(axis=1, keepdims=True)
+    distinct = seen.sum(axis=1, keepdims=True)
+    rest = np.where(seen, 0, shorter)
+    escape = distinct / np.maximum(total + distinct, 1)
+    price = np.where(seen, counts / np.maximum(total + distinct, 1), escape * rest / np.maximum(rest.sum(axis=1, keepdims=True), 1e-30))
+    return np.where(total > 0, price, shorter)
+
+
 def fit_trees(samples: dict[str, list[bytes]], order: int = 4, max_contexts: int = 8_000) -> ContextTrees:
     """Count contexts per language and price every (context, byte) once.
 
@@ -60,7 +70,7 @@ def fit_trees(samples: dict[str, list[bytes]], order: int = 4, max_contexts: int
     if not languages:
         return ContextTrees([], order, np.zeros((2, 256), np.int32), np.zeros((512, 0), np.float16))
     counted = [_gram_counts([t for t in samples[k] if t], order) for k in languages]
-    bits = [np.full((1, 256, len(languages)), 8.0)]  # node 0: no statistics, every byte alike
+    bits = [np.full((1, 256, len(languages)), 8, np.float16)]  # node 0: no statistics, every byte alike
     child = np.zeros((max_contexts * 2 + 2, 256), np.int32)
     price = np.full((1, 256, len(languages)), 1 / 256)
     known, first = np.zeros(1, np.int64), 1
@@ -84,21 +94,16 @@ def fit_trees(samples: dict[str, list[bytes]], order: int = 4, max_contexts: int
             child[first - len(known) + row, contexts >> (8 * (depth - 1))] = first + np.arange(len(contexts))
         else:
             contexts, row = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        counts = np.zeros((len(contexts), 256, len(languages)), np.float32)
-        for k, (keys, n) in enumerate(merged):
+        shorter, price = price, np.empty((len(contexts), 256, len(languages)), np.float32)
+        for k, (keys, n) in enumerate(merged):  # one language at a time, to hold little at once
             node = np.minimum(np.searchsorted(contexts, keys >> 8), max(len(contexts) - 1, 0))
             hit = contexts[node] == keys >> 8 if len(contexts) else np.zeros(len(keys), bool)
-            counts[node[hit], keys[hit] & 255, k] = n[hit]
-        shorter = price[row]
-        seen, total = counts > 0, counts.sum(axis=1, keepdims=True)
-        distinct = seen.sum(axis=1, keepdims=True)
-        rest = np.where(seen, 0, shorter)
-        escape = distinct / np.maximum(total + distinct, 1)
-        price = np.where(seen, counts / np.maximum(total + distinct, 1), escape * rest / np.maximum(rest.sum(axis=1, keepdims=True), 1e-30))
-        price = np.where(total > 0, price, shorter).astype(np.float32)
-        bits.append(-np.log2(np.maximum(price, 2.0**-40)))
+            counts = np.zeros((len(contexts), 256), np.float32)
+            counts[node[hit], keys[hit] & 255] = n[hit]
+            price[:, :, k] = _prices(counts, shorter[row, :, k])
+        bits.append((-np.log2(np.maximum(price, np.float32(2.0**-40)))).astype(np.float16))
         known, first = contexts, first + len(contexts)
-    table = np.concatenate(bits).astype(np.float16)
+    table = np.concatenate(bits)
     return ContextTrees(languages, order, child[:first].copy(), np.ascontiguousarray(table.reshape(-1, len(languages))))
 
 
