@@ -10,8 +10,8 @@ Shingles travel packed: once by shingle, to count the documents that hold it, an
 to choose the prefixes. Only shingles found in two documents go on, and they suffice to compare sets.
 
 Documents are first compared with single members of the lists of a few shingles; those that link
-become one component. Only what is still separate is compared by whole prefixes, in blocks of one component's
-documents: two blocks meet when their prefixes could hold a linked pair, and their sets are then
+become one component. Only what is still separate is compared by whole prefixes, in blocks of documents that are
+mostly alike: two blocks meet when their prefixes could hold a linked pair, and their sets are then
 compared within one task. So neither a large group of copies nor one of texts that are merely alike
 is expanded into rows for all its pairs, and no link that could join two components is left out.
 """
@@ -32,7 +32,7 @@ _FREQUENT = 0.01  # share of documents from which the list of a shingle is sprea
 _COMPARISON = 20  # cost of comparing two sets, in list entries read
 _PASSES = 3  # comparisons with single list members, before all that is still apart is compared
 _SAMPLE = 8  # shingles of each document whose lists these use
-_BLOCK = 1 << 15  # shingles of one component's documents that are compared as one
+_BLOCK = 1 << 15  # shingles of like documents that are compared as one
 _BUCKET_BYTES = 12 << 20  # text whose shingles one task sorts
 _WIDTH = 6  # bytes kept of a shingle's hash; the others choose its bucket
 
@@ -70,23 +70,34 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(new) + 1, [len(columns[0])]]) if len(columns[0]) else np.zeros(1, np.int64)
 
 
-def first_links(ids, sizes, sets, host_ids, host_sizes, host_sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each document that links with any host, and the host most like it; hosts are of one component."""
-    found_a, found_b = [], []
-    if len(host_ids):
-        flat = np.concatenate(host_sets)
-        order = np.argsort(flat, kind="stable")
-        flat, owner = flat[order], np.repeat(np.arange(len(host_sets)), [len(s) for s in host_sets])[order]
-        for i, n, own in zip(ids, sizes, sets):
-            lo, hi = np.searchsorted(flat, own), np.searchsorted(flat, own, "right")
-            many = hi - lo
-            at = np.arange(many.sum()) + np.repeat(lo - np.cumsum(many) + many, many)
-            both = np.bincount(owner[at], minlength=len(host_sets))
-            linked = 100 * both >= percent * (n + host_sizes - both)
-            if linked.any():
-                found_a.append(i)
-                found_b.append(host_ids[np.argmax(np.where(linked, both, -1))])
-    return np.array(found_a, np.int64), np.array(found_b, np.int64)
+def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set with every other one, as products of membership tables."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(s) for s in x]), len(x)) for x in (sets, others)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    both = np.zeros((len(sets), len(others)), np.float32)
+    width = max(64, (1 << 22) // (len(sets) + len(others)))
+    for start in range(0, len(common), width):
+        some, tables = common[start : start + width], []
+        for flat, owner, n in sides:
+            at = np.minimum(np.searchsorted(some, flat), len(some) - 1)
+            held = some[at] == flat
+            tables.append(np.zeros((n, len(some)), np.float32))
+            tables[-1][owner[held], at[held]] = 1
+        both += tables[0] @ tables[1].T
+    return both.astype(np.int64)
+
+
+def first_links(ids, sizes, comps, sets, host_ids, host_sizes, host_comps, host_sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each document one link with every other component that has a host like it."""
+    found = [np.zeros((2, 0), np.int64)]
+    for k in range(0, len(ids) if len(host_ids) else 0, 1024):
+        some = slice(k, k + 1024)
+        both = overlaps(sets[some], host_sets)
+        linked = (100 * both >= percent * (sizes[some, None] + host_sizes - both)) & (comps[some, None] != host_comps)
+        i, j = np.nonzero(linked)
+        once = np.unique(np.stack([i, host_comps[j]]), axis=1, return_index=True)[1]
+        found.append(np.stack([ids[some][i[once]], host_ids[j[once]]]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,31 +248,34 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
     listed = listed.withColumn("rest", F.col("known") - F.col("at")).drop("at")
     mixed = listed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
     apart = save(listed.join(mixed, "shingle"), "apart")
-    # each component's documents form blocks, so that its size does not multiply the rows of this join
-    members = apart.select("id", "comp", "known").distinct()
-    totals = members.groupBy("comp").agg(F.sum("known").alias("total"))
-    block = F.xxhash64("comp", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / _BLOCK)))
-    blocks = save(members.join(totals, "comp").select("id", "total", block.alias("block")), "blocks")
-    bounds = [F.min("n").alias("n"), *(F.max(c).alias(c) for c in ("known", "rest")), F.min("asked").alias("asked"), F.max("asked").alias("most")]
-    lists = apart.join(blocks, "id").groupBy("shingle", "total", "comp", F.col("block").alias("a")).agg(*bounds)
-    others = lists.withColumnsRenamed({"a": "b", "n": "m"} | {c: f"b_{c}" for c in ("total", "comp", "known", "rest", "asked", "most")})
+    # documents form blocks, so that the size of a group does not multiply the rows of this join: those of
+    # a large component, and those of small ones that agree in their least shingle, as like texts mostly do
+    members = apart.select("id", "comp", "known").distinct().join(candidates.select("id", F.substring("shingles", 1, _WIDTH).alias("least")), "id")
+    large = members.groupBy("comp").agg(F.sum("known").alias("size")).where(F.col("size") >= _BLOCK).select("comp", F.col("comp").alias("own"))
+    members = members.join(large, "comp", "left").withColumn("place", F.coalesce(F.xxhash64("own", F.lit("component")), F.xxhash64("least")))
+    totals = members.groupBy("place").agg(F.sum("known").alias("total"))
+    block = F.xxhash64("place", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / _BLOCK)))
+    blocks = save(members.join(totals, "place").select("id", "total", block.alias("block")), "blocks")
+    bounds = [*(F.min(c).alias(c) for c in ("n", "asked")), *(F.max(c).alias(c) for c in ("known", "rest")), F.max("asked").alias("most"), F.min("comp").alias("lo"), F.max("comp").alias("hi")]
+    lists = apart.join(blocks, "id").groupBy("shingle", "total", F.col("block").alias("a")).agg(*bounds)
+    others = lists.withColumnsRenamed({"a": "b", "n": "m"} | {c: f"b_{c}" for c in ("total", "known", "rest", "asked", "most", "lo", "hi")})
     # of the shared shingles asked for, even the last leaves enough others behind it
     reaches = allows(F.least("rest", "b_rest") + F.least("most", "b_most") - 1)
-    smaller = F.struct("total", "comp") < F.struct("b_total", "b_comp")
-    pairs = lists.join(others, "shingle").where((F.col("comp") != F.col("b_comp")) & smaller & allows(F.least("known", "b_known")) & reaches)
+    once = F.struct("total", "a") <= F.struct("b_total", "b")
+    pairs = lists.join(others, "shingle").where(once & (F.least("lo", "b_lo") != F.greatest("hi", "b_hi")) & allows(F.least("known", "b_known")) & reaches)
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least"), F.first("total").alias("total"))
     pairs = save(pairs.where("shared >= least").select("a", "b", F.least("total", F.lit(_BLOCK)).alias("size")), "block_pairs")
 
-    # the smaller component's documents travel to the larger one's block, in several turns where they are many
+    # the documents of one block travel to the other, in several turns where they are many
     turns = pairs.groupBy("b").agg(F.ceil(F.sum("size") / (_BLOCK * 32)).alias("turns"))
     visits = pairs.join(turns, "b").select("a", "b", F.pmod(F.xxhash64("a"), "turns").alias("turn"))
-    within = lambda c: candidates.join(blocks, "id").select(F.col("block").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("id", "n", "shingles")))
+    within = lambda c: candidates.join(blocks, "id").join(labels, "id").select(F.col("block").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("id", "n", "comp", "shingles")))
     guests = visits.join(within("a"), "a").drop("a").groupBy("b", "turn")
     places = visits.select(F.col("b").alias("host"), F.col("turn").alias("host_turn")).distinct()
     hosts = places.join(within("host"), "host").groupBy("host", "host_turn")
 
     def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        side = lambda t, c: (t.column(f"{c}_id").to_numpy(), t.column(f"{c}_n").to_numpy(), [unpack_hashes(x) for x in t.column(f"{c}_shingles").to_pylist()])
+        side = lambda t, c: (*(t.column(f"{c}_{x}").to_numpy() for x in ("id", "n", "comp")), [unpack_hashes(x) for x in t.column(f"{c}_shingles").to_pylist()])
         return pa.table(first_links(*side(guests, "a"), *side(hosts, "host"), percent), names=["a", "b"])
 
     links = save(guests.cogroup(hosts).applyInArrow(meet, "a long, b long"), f"linked{_PASSES}")

@@ -176,13 +176,15 @@ def test_pieces_decode_to_the_text(docs, none):
     assert codec.decode(list(codec.stream(pieces.SPACE + run))) == run
 
 
-def test_blocks_find_every_linked_document():
+def test_blocks_find_every_linked_component():
     draws = np.random.default_rng(3)
     base = np.arange(40)
     sets = [np.sort(draws.choice(base, draws.integers(25, 41), replace=False)) for _ in range(60)]
     guests, hosts = sets[:30], sets[30:]
     like = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
     sizes = lambda x: np.array([len(s) for s in x])
-    a, b = near_duplicates.first_links(np.arange(30), sizes(guests), guests, np.arange(30), sizes(hosts), hosts, 75)
-    assert a.tolist() == [i for i, g in enumerate(guests) if any(like(g, h) for h in hosts)]
-    assert 0 < len(a) < 30 and all(like(guests[i], hosts[j]) for i, j in zip(a, b))
+    comps, host_comps = np.arange(30) % 7, np.arange(30) % 5
+    a, b = near_duplicates.first_links(np.arange(30), sizes(guests), comps, guests, np.arange(30), sizes(hosts), host_comps, hosts, 75)
+    expected = {(i, host_comps[j]) for i, g in enumerate(guests) for j, h in enumerate(hosts) if comps[i] != host_comps[j] and like(g, h)}
+    assert len(a) == len(expected) > 0 and {(i, host_comps[j]) for i, j in zip(a, b)} == expected
+    assert all(like(guests[i], hosts[j]) for i, j in zip(a, b))
