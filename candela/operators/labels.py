@@ -24,6 +24,11 @@ def _first(arr: Column, pred) -> Column:
     return F.array_position(F.transform(arr, pred), True)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` (a window) evaluated once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def first_touch_pct(w: WindowSpec, horizon: int, threshold: float) -> Column:
     """Percent-change barriers over rows i..i+H-1, current row included.
 
@@ -33,14 +38,18 @@ def first_touch_pct(w: WindowSpec, horizon: int, threshold: float) -> Column:
     closes = F.collect_list("close").over(w.rowsBetween(0, horizon - 1))
     c = F.col("close")
     t = F.lit(float(threshold))
-    up = _first(closes, lambda x: div(x - c, c) * 100 >= t)
-    down = _first(closes, lambda x: div(x - c, c) * 100 <= -t)
-    return (
-        F.when((up > 0) & ((down == 0) | (up < down)), F.lit(UP))
-        .when((down > 0) & ((up == 0) | (down < up)), F.lit(DOWN))
-        .otherwise(F.lit(NEITHER))
-        .cast("int")
-    )
+
+    def label(closes: Column) -> Column:
+        up = _first(closes, lambda x: div(x - c, c) * 100 >= t)
+        down = _first(closes, lambda x: div(x - c, c) * 100 <= -t)
+        return (
+            F.when((up > 0) & ((down == 0) | (up < down)), F.lit(UP))
+            .when((down > 0) & ((up == 0) | (down < up)), F.lit(DOWN))
+            .otherwise(F.lit(NEITHER))
+            .cast("int")
+        )
+
+    return _once(closes, label)
 
 
 def first_touch_level(w: WindowSpec, horizon: int, threshold: float) -> Column:
@@ -53,14 +62,18 @@ def first_touch_level(w: WindowSpec, horizon: int, threshold: float) -> Column:
     c = F.col("close")
     upper = c * (F.lit(1.0) + F.lit(float(threshold)) / 100)
     lower = c * (F.lit(1.0) - F.lit(float(threshold)) / 100)
-    up = _first(closes, lambda x: x >= upper)
-    down = _first(closes, lambda x: x <= lower)
-    return (
-        F.when((up > 0) & ((down == 0) | (up < down)), F.lit(UP))
-        .when(down > 0, F.lit(DOWN))
-        .otherwise(F.lit(NEITHER))
-        .cast("int")
-    )
+
+    def label(closes: Column) -> Column:
+        up = _first(closes, lambda x: x >= upper)
+        down = _first(closes, lambda x: x <= lower)
+        return (
+            F.when((up > 0) & ((down == 0) | (up < down)), F.lit(UP))
+            .when(down > 0, F.lit(DOWN))
+            .otherwise(F.lit(NEITHER))
+            .cast("int")
+        )
+
+    return _once(closes, label)
 
 
 def has_rows_ahead(w: WindowSpec, horizon: int) -> Column:
