@@ -1,15 +1,20 @@
 """Encoding into the pieces of a SentencePiece vocabulary, and back.
 
-The best segmentation has the largest sum of piece scores. The search runs along the text and looks
-back one longest piece at most. Where all paths that can still win pass through the same boundary,
-everything before it is final: that is so at every space after another character, since no piece
-goes on across one, and the search looks for further such boundaries in long runs without spaces.
-Between two boundaries a segment's ids depend on the segment alone, so equal ones are solved once.
+What a score means depends on the kind of model. In a BPE vocabulary it is the rank of a merge: a
+text starts as single characters, and of all neighbours that form a piece those with the best rank
+are joined first. In a unigram vocabulary the best segmentation has the largest sum of scores. The
+search for it runs along the text and looks back one longest piece at most. Where all paths that can
+still win pass through the same boundary, everything before it is final, and the search looks for
+such boundaries in long runs without spaces.
+
+In both kinds no piece goes on across a space after another character. Between two such spaces a
+segment's ids depend on the segment alone, so equal ones are solved once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -20,6 +25,38 @@ from candela.llm.arrow_text import text_slices
 
 SPACE = "▁"  # stands for a space in the vocabulary
 _REMEMBERED = 400_000
+_BPE = 2  # the model type in a trainer's settings; 1, also if none is given, is unigram
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Number and raw value of each field of a serialised protocol buffer."""
+    at = 0
+
+    def varint() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        number, kind = divmod(varint(), 8)
+        if kind == 0:
+            yield number, varint()
+        else:
+            size = {1: 8, 5: 4}.get(kind) or varint()
+            yield number, message[at : at + size]
+            at += size
+
+
+def model_type(model: bytes) -> int:
+    """The type that a serialised SentencePiece model was trained as."""
+    trainer = b"".join(value for number, value in _fields(model) if number == 2)
+    return dict(_fields(trainer)).get(3, 1)
 
 
 class PieceCodec:
@@ -40,6 +77,7 @@ class PieceCodec:
             self.raw[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
+        self.merges = model_type(model) == _BPE
         self.known: dict[str, tuple[int, ...]] = {}
         # every beginning of a piece, so that a search can stop where no piece goes on
         self.begun: dict[str, tuple[int, float] | None] = {p[:n]: None for p in self.ids for n in range(1, len(p))} | self.ids
@@ -108,6 +146,35 @@ class PieceCodec:
             found = ids + found
         return found
 
+    def _merged(self, text: str) -> tuple[int, ...]:
+        """Ids of a segment by merges: best rank first, of equal ones the leftmost."""
+        ids, size = self.ids, len(text)
+        # a part is known by its start; ends[start] is where the next one starts, starts[end] the way back
+        ends, starts = [*range(1, size + 1), -1], list(range(-1, size))
+        queue = [(-hit[1], at, at + 2) for at in range(size - 1) if (hit := ids.get(text[at : at + 2]))]
+        heapify(queue)
+        while queue:
+            _, start, end = heappop(queue)
+            middle = ends[start]
+            if ends[middle] != end:  # one of the two was joined to another part
+                continue
+            ends[start], ends[middle], starts[end] = end, size, start
+            if start and (hit := ids.get(text[starts[start] : end])):
+                heappush(queue, (-hit[1], starts[start], end))
+            if end < size and (hit := ids.get(text[start : ends[end]])):
+                heappush(queue, (-hit[1], start, ends[end]))
+        found, at = [], 0
+        while at < size:
+            hit = ids.get(text[at : ends[at]])
+            found.extend((hit[0],) if hit else map(self.bytes.__getitem__, text[at].encode()))
+            at = ends[at]
+        return tuple(found)
+
+    def _solve(self, text: str) -> tuple[int, ...]:
+        if self.merges:
+            return self._merged(text)
+        return self._short(text) if len(text) <= 2 * self.longest else tuple(self.stream(text))
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text; like the library, a space is put before it. An empty text has none."""
         if not text:
@@ -123,8 +190,7 @@ class PieceCodec:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         for segment in set(segments).difference(self.known):
-            whole = SPACE + segment
-            self.known[segment] = self._short(whole) if len(whole) <= 2 * self.longest else tuple(self.stream(whole))
+            self.known[segment] = self._solve(SPACE + segment)
         return list(chain.from_iterable(map(self.known.__getitem__, segments)))
 
     def decode(self, ids: Iterable[int]) -> str:

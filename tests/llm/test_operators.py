@@ -176,6 +176,36 @@ def test_pieces_decode_to_the_text(docs, none):
     assert codec.decode(list(codec.stream(pieces.SPACE + run))) == run
 
 
+def test_piece_ids_equal_the_library(docs):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    found = by_id(pieces.encode_pieces(docs, path))
+    assert [found[i]["ids"] for i in range(len(TEXTS))] == [library.encode(t or "") for t in TEXTS]
+    with open(path, "rb") as f:
+        codec = pieces.PieceCodec(f.read())
+    odd = ["transportation of goods", "  a   b ", " ", "x\ty\n\nz", "<s> a</s>", "aaaaaaaaaaaaa", "日本語😀", words(6, 900).replace(" ", "")]
+    assert [codec.encode(t) for t in odd] == [library.encode(t) for t in odd]
+
+
+def test_unigram_pieces_have_the_largest_sum():
+    import io
+
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    model = io.BytesIO()
+    lines = [words(n, 12) for n in range(300)]
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_writer=model, vocab_size=400, model_type="unigram", byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+    )
+    codec, library = pieces.PieceCodec(model.getvalue()), SentencePieceProcessor(model_proto=model.getvalue())
+    score = lambda ids: sum(library.get_score(i) for i in ids)
+    for line in lines[:50]:
+        assert codec.decode(codec.encode(line)) == line and score(codec.encode(line)) == pytest.approx(score(library.encode(line)), abs=1e-3)
+
+
 def test_blocks_find_every_linked_component():
     draws = np.random.default_rng(3)
     base = np.arange(40)
