@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling, in built-in functions only.
 
-A document is its set of distinct lower-case words, each weighted by its length in characters. In
-each of 32 samples a word draws two gamma(2, 1) variates and a uniform one from its hash alone,
+A document is its lower-case words, each weighted by the characters that it fills: how often it
+occurs times its length. In each of 32 samples a word draws two gamma(2, 1) variates and a uniform one from its hash alone,
 which turn its weight into an arrival value; the document keeps the least. Two documents keep the
 same value with a probability equal to the generalised Jaccard similarity of their weighted words,
 so the share of equal samples estimates it.
@@ -21,9 +21,12 @@ def _uniform(h: Column, shift: int, width: int) -> Column:
 
 
 def word_samples(words: DataFrame, by: list[str]) -> DataFrame:
-    """``by, round, s0..s7``: the least arrival value of the column ``word`` per group and sample."""
+    """``by, round, s0..s7``: the least arrival value per group and sample.
+
+    ``words`` has the hash ``h`` and the ``weight`` of each word; one without weight never arrives.
+    """
     each = range(_WIDTH)
-    rows = words.select(*by, F.xxhash64("word").alias("h"), F.when(F.col("word") != "", F.log(F.length("word").cast("double"))).alias("log_weight"))
+    rows = words.select(*by, "h", F.when(F.col("weight") > 0, F.log(F.col("weight").cast("double"))).alias("log_weight"))
     rows = rows.select("*", F.explode(F.array(*[F.lit(i) for i in range(_ROUNDS)])).alias("round"))
     keys = [*by, "round", "log_weight"]
     # one projection per step, so that each draw is computed once
@@ -39,6 +42,23 @@ def word_samples(words: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by, "round").agg(*[F.min(arrival(k)).alias(f"s{k}") for k in each])
 
 
+def weighted_words(pairs: DataFrame) -> DataFrame:
+    """``id, side, h, weight`` of the words in ``text`` and ``edited``, which both begin with ``stem``.
+
+    Side 1 holds the words that weigh the same in both texts, 0 those of ``text`` and 2 those of
+    ``edited`` that do not. ``stem`` is empty or ends in white space, so no word goes on across its end.
+    """
+    rest = lambda c: F.substring(c, F.length("stem") + 1, F.length(c))
+    parts = [("stem", 1, 1), (rest("text"), 1, 0), (rest("edited"), 0, 1)]
+    split = F.array(*[F.struct(F.lit(a).alias("own"), F.lit(b).alias("new"), F.split(F.lower(c), r"\s+").alias("words")) for c, a, b in parts])
+    words = pairs.select("id", F.inline(split)).select("id", "own", "new", F.explode("words").alias("word"))
+    counted = words.select("id", "own", "new", F.xxhash64("word").alias("h"), F.length("word").alias("size")).groupBy("id", "h", "size").agg(F.sum("own").alias("own"), F.sum("new").alias("new"))
+    side = lambda i, n: F.struct(F.lit(i).alias("side"), (F.col(n) * F.col("size")).alias("weight"))
+    sides = F.when(F.col("own") == F.col("new"), F.array(side(1, "own"))).otherwise(F.array(side(0, "own"), side(2, "new")))
+    # a text without words keeps its rows without weight
+    return counted.select("id", "h", "size", F.inline(sides)).where("weight > 0 or size = 0").select("id", "side", "h", "weight")
+
+
 def successors(ids: DataFrame, work_dir: str) -> DataFrame:
     """``id, next_id``: the next smaller id; the smallest is followed by the largest.
 
@@ -85,15 +105,12 @@ def fingerprint(docs: DataFrame, work_dir: str, key: str = "doc_id", text: str =
     half = F.floor(F.length("text") / 2).cast("int")
     wanted = one.select("id", half.alias("half")).join(next_ids, "id").select(F.col("id").alias("to"), "next_id", "half")
     heads = one.withColumnRenamed("id", "next_id").join(wanted, "next_id").select("to", "next_id", F.expr("substring(text, 1, half)").alias("head"))
-    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))"), "head")
-    pairs = one.join(heads, one["id"] == heads["to"]).select("id", "next_id", "text", edited.alias("edited"))
+    front = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))")
+    stem = F.regexp_extract(front, r"(?s)^.*\s", 0)
+    pairs = one.join(heads, one["id"] == heads["to"]).select("id", "next_id", "text", F.concat(front, "head").alias("edited"), stem.alias("stem"))
 
     facts = pairs.select(F.col("id").alias("of"), "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    # words of the text only, of both, of the edited copy only: what they share is sampled once
-    own, new = (F.split(F.lower(c), r"\s+") for c in ("text", "edited"))
-    sides = F.array(*[F.struct(F.lit(i).alias("side"), w.alias("words")) for i, w in enumerate((F.array_except(own, new), F.array_intersect(own, new), F.array_except(new, own)))])
-    words = pairs.select("id", F.inline(sides)).select("id", "side", F.explode("words").alias("word"))
-    sampled = word_samples(words, ["id", "side"])
+    sampled = word_samples(weighted_words(pairs), ["id", "side"])  # what the texts share is sampled once
     each = [f"s{k}" for k in range(_WIDTH)]
     by_side = F.collect_list(F.struct("side", "round", F.array(*each).alias("least")))
     least = lambda sides_of: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), lambda k: _least(F.filter("found", lambda x: (x["round"] == k) & sides_of(x["side"])))))

@@ -152,6 +152,25 @@ def test_fingerprints_estimate_likeness(docs, none, tmp_path):
     assert fingerprints.fingerprint(none, str(tmp_path / "b")).count() == 0
 
 
+def test_fingerprints_count_repeated_words(spark, tmp_path):
+    from collections import Counter
+
+    line = words(20, 6) + " "
+    texts = [line * 40 + words(21, 60), words(22, 60) + " " + line * 40, line * 10 + words(23, 200), "tick " * 90 + "tock " * 10, "tick " * 10 + "tock " * 90]
+    found = by_id(fingerprints.fingerprint(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "a")))
+
+    def likeness(a: str, b: str) -> float:
+        x, y = ({w: n * len(w) for w, n in Counter(t.lower().split()).items()} for t in (a, b))
+        return sum(min(x.get(w, 0), y.get(w, 0)) for w in x | y) / sum(max(x.get(w, 0), y.get(w, 0)) for w in x | y)
+
+    for i, t in enumerate(texts):
+        after = texts[i - 1]
+        half = len(t) // 2
+        assert abs(found[i]["near_next"] - likeness(t, after)) < 0.3
+        assert abs(found[i]["near_edited"] - likeness(t, t[: len(t) - half] + after[:half])) < 0.3
+    assert found[4]["near_next"] < 0.5  # the same two words, but in other numbers
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 24)))]
