@@ -2,7 +2,9 @@
 
 A gear hash rolls over the bytes of a text; a chunk ends where the hash of the last bytes has its
 leading bits clear. Boundaries depend on nearby content only, so an insertion moves them with the
-text and the chunks behind it stay the same. Each chunk is known by its digest. The document with
+text and the chunks behind it stay the same. Where no boundary comes for long, as in a phrase that
+is repeated over and over, the chunk ends where the hash is least; that is the same place in every
+repetition, so the phrase falls into equal chunks. Each chunk is known by its digest. The document with
 the smallest id keeps a chunk; elsewhere, runs of repeated chunks are cut out when they are long
 enough to be a passage and not a turn of phrase.
 """
@@ -19,7 +21,7 @@ from candela.llm.arrow_text import text_slices
 
 _WINDOW = 16  # bytes that decide a boundary: the hash moves on by two bits for each
 _CLEAR_BITS = 4
-_LEAST = 12
+_LEAST, _MOST = 12, 64
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -33,14 +35,27 @@ def chunk_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         older = np.zeros_like(rolling)
         older[span:] = rolling[:-span] << np.uint32(2 * span)
         rolling = rolling + older
-    after = np.flatnonzero(rolling[:-1] < np.uint32(1 << (32 - _CLEAR_BITS))) + 1
-    after = after[(data[after] & 0xC0) != 0x80]
+    # the hash before each byte, halved to leave a value for bytes that continue a character
+    before = np.full(len(data), np.uint32(1 << 31))
+    before[1:] = rolling[:-1] >> np.uint32(1)
+    before[(data & 0xC0) == 0x80] = 1 << 31
+    after = np.flatnonzero(before < np.uint32(1 << (31 - _CLEAR_BITS)))
     own = texts[np.searchsorted(texts, after, "right") - 1]
-    after, own = after[after - own >= _WINDOW], own[after - own >= _WINDOW]
-    # a boundary soon after another one is dropped, whether or not that one stays: still a local rule
-    near = np.zeros(len(after), bool)
-    near[1:] = (np.diff(after) < _LEAST) & (own[1:] == own[:-1])
-    return np.union1d(texts, after[~near])
+    after = after[after - own >= _WINDOW]
+    # of boundaries close to each other the first stays; the start of a text always does
+    stops = np.append(texts[1:], len(data))
+    starts, last = [], int(texts[0])
+    ends = np.concatenate([after, stops])
+    order = np.argsort(ends, kind="stable")
+    for at_byte, is_stop in zip(ends[order].tolist(), (order >= len(after)).tolist()):
+        if at_byte - last < _LEAST and not is_stop:
+            continue
+        starts.append(last)
+        while at_byte - last > _MOST:
+            last += _WINDOW + int(before[last + _WINDOW : last + _MOST].argmin())
+            starts.append(last)
+        last = at_byte
+    return np.array(starts)
 
 
 def chunks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +100,11 @@ def remove_repeats(docs: DataFrame, work_dir: str, passage: int = 120, key: str
         for batch in batches:
             for part, data, at in text_slices(batch, "text"):
                 number, _, digests = chunks(data, at)
+                order = np.lexsort((digests, number))  # a phrase repeated in a text counts once here
+                number, digests = number[order], digests[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(digests) != 0) | (np.diff(number) != 0)
+                number, digests = number[new], digests[new]
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(number)), pa.array(digests)], names=["id", "digest"])
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null and text != ''")

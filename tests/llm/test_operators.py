@@ -109,6 +109,17 @@ def test_passage_stays_once(docs, none, tmp_path):
     assert passages.remove_repeats(none, str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize("phrase", ["a", "-=", "tick ", "漢字", "buy now and save ", words(30, 7) + "\n", words(31, 12) + " "])
+def test_repeated_phrase_is_cut(spark, tmp_path, phrase):
+    run = phrase * (2000 // len(phrase.encode()))
+    texts = [words(32, 50) + " " + run + words(33, 50), words(34, 47) + " " + run[len(phrase) // 2 :] + words(35, 50)]
+    kept = by_id(passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "a")))
+    size = lambda t: len(t.encode())
+    for i, most in ((0, 300), (1, 200)):  # the first document keeps one repetition, the second none but its edges
+        assert size(texts[i]) - size(run) - 100 < size(kept[i]["text"]) < size(texts[i]) - size(run) + most
+        assert kept[i]["text"].startswith(texts[i][:100]) and kept[i]["text"].endswith(texts[i][-100:])
+
+
 def test_repeated_strings_go_to_the_byte(docs, none, tmp_path):
     raw = [(t or "").encode() for t in TEXTS]
     seen: dict[bytes, int] = {}
