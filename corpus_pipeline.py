@@ -23,9 +23,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
+    """Of each group of near duplicates the document with the smallest id.
+
+    Of rows that share an id the one with the smallest text stays. Rows without an id all stay.
+    """
     groups = near_duplicates.near_duplicates(docs, job_dir(spark, "near-duplicates", tables_dir))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = first.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    return rows.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -147,6 +147,14 @@ def test_near_duplicates_equal_all_pairs(docs, none, tmp_path):
     assert len(shingle_sets(np.frombuffer(b"A b c d e A B c d e", np.uint8), np.array([0, 19]))[0]) == 5
 
 
+def test_one_of_each_keeps_rows_without_id_and_one_row_per_id(spark):
+    import corpus_pipeline
+
+    rows = [(1, words(40, 50)), (1, words(40, 50)), (2, words(40, 50)), (3, words(41, 50)), (None, words(42, 50)), (None, words(43, 50)), (4, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "made-up-folder")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], *rows[3:]]))
+
+
 def test_near_duplicate_prefixes_cover_every_partner():
     hashes = np.array([0, 1, (1 << 48) - 1], np.uint64)
     assert near_duplicates.unpack_hashes(near_duplicates.pack_hashes(hashes)).tolist() == hashes.tolist()
