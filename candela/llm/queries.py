@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm import fingerprints, language, near_duplicates, nearest, packing, passages, pieces, quality, repeats, token_counts
+from candela.llm import alignment, common_lines, fingerprints, language, manifest, near_duplicates, nearest, packing, passages, pieces, quality, repeats, token_counts
 from candela.llm.sampling import fold
 from candela.session import job_dir
 
@@ -83,3 +83,38 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the bytes of strings of 200 bytes that stand elsewhere."""
     cut = repeats.remove_repeated_strings(_table(spark, tables_dir, "documents"), job_dir(spark, "repeats", tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary fit together in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    stored = job_dir(spark, "alignment", tables_dir)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    alignment.align(_table(spark, tables_dir, "documents"), *files).withColumn("groups", digest).write.parquet(stored)
+    weighed = alignment.weigh_links(spark.read.parquet(stored), *files)
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def remove_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the lines that ten documents share."""
+    kept = common_lines.remove_common_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), job_dir(spark, "lines", tables_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset's digest and a proof of every document, tried on a copy with some texts altered.
+
+    In the copy, the texts of about a third of the documents are in lower case. Their proofs have to
+    fail, unless a text had no capital letter to lose.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    text, size = F.col("text"), F.octet_length("text")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    lower = F.when(size == F.length("text"), F.lower("text")).otherwise(F.translate("text", capitals, capitals.lower()))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    digest = lambda body: manifest.leaf_digest([*map(F.col, columns), body])
+    leaves = docs.select("doc_id", "lang", digest(text).alias("leaf"), F.when(fold("doc_id", 3) == 0, digest(lower)).alias("altered"))
+    proven = manifest.prove(leaves, job_dir(spark, "manifest", tables_dir), "lang", "doc_id")
+    root = manifest.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    found = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
