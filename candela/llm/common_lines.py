@@ -148,7 +148,8 @@ def remove_common_lines(docs: DataFrame, work_dir: str, min_docs: int = 10, batc
     runs = LineRuns(spark, f"{work_dir}/runs", min_docs, int(spark.conf.get("spark.sql.shuffle.partitions")), fan_out=2)
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.hash("doc"), F.lit(batches)) == batch))
-    dropped = lines.join(runs.common(), "line").groupBy("doc").agg(F.collect_set("line").alias("dropped"))
+    runs.common().write.parquet(f"{work_dir}/common")  # of known size, so that the join can split a line of many rows
+    dropped = lines.join(spark.read.parquet(f"{work_dir}/common"), "line").groupBy("doc").agg(F.collect_set("line").alias("dropped"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), row_name(key, text).alias("doc"))
     without = F.pandas_udf(_without, "kept string, n_lines long, n_dropped long")
     found = rows.join(dropped, "doc", "left").select("row", without(F.col("row")[text], "dropped").alias("found"))
