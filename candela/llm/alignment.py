@@ -12,8 +12,10 @@ corpus tells which token of A stands for a token of B.
 from __future__ import annotations
 
 import json
+import os
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +174,13 @@ class Aligner:
         )
 
 
+@lru_cache(maxsize=1)
+def _aligner(definition: str, model: bytes, pairs: bytes) -> Aligner:
+    """One aligner for all tasks of a worker process: it takes hundreds of MB and a second to build."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return Aligner(definition, model, np.frombuffer(pairs, np.int64))
+
+
 def _read(docs: DataFrame, tokenizer_file: str, model_file: str) -> tuple[str, bytes]:
     with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
         return f.read(), g.read()
@@ -188,12 +197,13 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str, key: str = "doc
     columns are ignored. The files are read once on the driver.
     """
     definition, model = _read(docs, tokenizer_file, model_file)
-    shared = docs.sparkSession.sparkContext.broadcast((definition, model, possible_links(byte_level_tokens(definition), piece_tokens(model))))
+    pairs = possible_links(byte_level_tokens(definition), piece_tokens(model))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, model, pairs.tobytes()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
+        aligner = _aligner(*shared.value)
         for batch in batches:
-            for part, _, _ in text_slices(batch, "text", 8 << 20):
+            for part, _, _ in text_slices(batch, "text", 2 << 20):
                 texts = part.column("text").cast(pa.large_string())
                 uneven = pc.match_substring_regex(texts, _UNEVEN)
                 for rows, apart in ((pc.invert(uneven), True), (uneven, False)):
