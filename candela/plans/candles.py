@@ -47,7 +47,7 @@ def ingest_candle_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "ingest_candle_pages", tables_dir)
     quarantine.write.parquet(f"{out}/quarantine")
     clean.write.partitionBy("symbol").parquet(f"{out}/candles")
-    written = spark.read.parquet(f"{out}/candles")
+    written = spark.read.schema(clean.schema).parquet(f"{out}/candles")  # a symbol such as 000001 stays text
     return written.select(*CANDLE_COLUMNS)
 
 

@@ -90,6 +90,8 @@ def read_slice(client, symbol: str, timeframe: str, start_ms: int, end_ms: int,
                     dt.datetime.fromtimestamp(epoch / 1000, tz=dt.timezone.utc),
                     *(None if v is None else float(v) for v in row[1:6]),
                 )
+        if int(page[-1][0]) < cursor:  # nothing new: the exchange repeats its latest candles
+            return
         cursor = int(page[-1][0]) + 1
         if pause > 0:
             time.sleep(pause)

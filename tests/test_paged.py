@@ -57,3 +57,17 @@ def test_source_reads_every_slice_in_parallel(spark):
     counts = dict(df.groupBy("symbol").count().collect())
     assert counts == {"A/B": 2500, "C/D": 2500}
     assert df.select("ts").distinct().count() == 2500
+
+
+def test_slice_ends_when_the_exchange_repeats_its_latest_candle():
+    class Repeating:
+        """A made-up exchange that always answers with its latest candle."""
+
+        calls = 0
+
+        def fetch_ohlcv(self, symbol, timeframe, since_ms, limit):
+            self.calls += 1
+            return [[MS, 1.0, 1.0, 1.0, 1.0, 1.0]]
+
+    client = Repeating()
+    assert len(list(P.read_slice(client, "A/B", "1m", MS, MS + 60_000_000, pause=0))) == 1 and client.calls == 2
