@@ -16,6 +16,7 @@ from candela.session import configure, job_dir
 from candela.sources import candle_pages as CP
 from candela.sources import upsert as U
 from candela.sources.files import list_dirs, path_exists, published_table, read_candle_files
+from candela.sources.ranged_table import RangedCandles
 from candela.sources.tables import read_table
 
 CANDLE_COLUMNS = list(CP.CANDLE_COLUMNS)
@@ -76,6 +77,25 @@ def upsert_candle_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select(*CANDLE_COLUMNS)
 
 
+def index_candle_table(spark: SparkSession, tables_dir: str, max_rows: int = 100_000) -> DataFrame:
+    """Merge new fetch runs into the range-indexed candle table, earliest first; returns its index.
+
+    The pages are dealt to folders by fetch run once, so each merge reads its own run and the files
+    that it overlaps.
+    """
+    table = RangedCandles(spark, job_dir(spark, "index_candle_table", tables_dir, fresh=False, follow_changes=False), max_rows)
+    pages = read_table(spark, tables_dir, "candle_pages")
+    done = {batch for _, _, batch in table.commits()}
+    order = CP.batch_order(pages).orderBy("run_started_at", "fetch_id").select("fetch_id").collect()
+    todo = [r["fetch_id"] for r in order if f"run-{r['fetch_id']}" not in done]
+    if todo:
+        staged = job_dir(spark, "fetch_runs", tables_dir)
+        pages.where(F.col("fetch_id").isin(todo)).withColumn("run", F.col("fetch_id")).write.partitionBy("run").parquet(staged)
+        for run in todo:
+            table.merge(spark.read.schema(pages.schema).parquet(f"{staged}/run={run}"), f"run-{run}")
+    return table.index()
+
+
 def time_range(
     spark: SparkSession,
     tables_dir: str,
