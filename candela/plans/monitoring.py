@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from candela.operators import drift as D
 from candela.operators import monitoring as MO
+from candela.session import job_dir
 from candela.sources.tables import read_table
 
 
@@ -21,6 +23,12 @@ def latency_quantiles_approx(spark, tables_dir):
     return MO.latency_quantiles(read_table(spark, tables_dir, "endpoint_events"))
 
 
+def feature_drift(spark, tables_dir):
+    """How far each model's scoring inputs have moved, week by week, from its first week."""
+    values = D.scored_values(read_table(spark, tables_dir, "scoring_requests"), read_table(spark, tables_dir, "models"))
+    return D.feature_drift(values, job_dir(spark, "feature_drift", tables_dir))
+
+
 # Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Per 300-second period with any event: invocation counts and latency, training

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from candela.operators import metrics as M
-from candela.operators.requests import _number
+from candela.operators.requests import number
 from candela.plans import candles as CA
 from candela.plans import indicators as IN
 from candela.plans import training as TR
@@ -27,7 +27,7 @@ def test_replaced_table_is_read_anew(spark, tiny, data_root, tmp_path):
 
 def test_only_whole_numbers_strings_parse(spark):
     texts = ['1.5', '"1.5"', '"-2e3"', '"x\\"7"', '"1.5d"', '"NaN"', '"n/a"', "true", '""']
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(_number(F.col("t")).alias("n")).collect()
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number(F.col("t")).alias("n")).collect()
     assert [r["n"] for r in rows] == [1.5, 1.5, -2000.0, None, None, None, None, None, None]
 
 
