@@ -37,3 +37,47 @@ def out_of_time_split(
 def chronological_index(rows: DataFrame, *, keys: Sequence[str] = ("symbol", "timeframe"), order: str = "ts"):
     """Each row's 1-based position in time order within its series, as ``pos``."""
     return S.positions(rows, keys, order).withColumnRenamed(S.POS, "pos")
+
+
+def times_at(rows: DataFrame, places: Sequence[int], order: str = "ts") -> list[int]:
+    """The times, in microseconds, of the rows at 0-based ``places`` of all rows in time order.
+
+    Exact for any number of rows: counts per day tell the day of each place, and counts per time the
+    time within that day, so no task sorts the table.
+    """
+    time = F.unix_micros(order)
+    day = F.floor(time / F.lit(86_400_000_000)).alias("day")
+    days = rows.groupBy(day).agg(F.count(F.lit(1)).alias("n")).orderBy("day").collect()
+    found = []
+    for place in places:
+        for d in days:
+            if place < d["n"]:
+                break
+            place -= d["n"]
+        else:
+            raise IndexError("no row at this place")
+        times = rows.where(day == d["day"]).groupBy(time.alias("time")).agg(F.count(F.lit(1)).alias("n")).orderBy("time")
+        for t in times.toLocalIterator():
+            if place < t["n"]:
+                found.append(t["time"])
+                break
+            place -= t["n"]
+    return found
+
+
+def shared_cut_split(
+    rows: DataFrame, candles: DataFrame, cut: int, horizon: int, *, keys: Sequence[str] = ("symbol", "timeframe"), order: str = "ts"
+) -> DataFrame:
+    """Add ``split`` for one cut time over all series, with a gap before it.
+
+    'test' from ``cut`` (microseconds) on; 'gap' where one of the next ``horizon`` ``candles`` of the
+    series is at the cut or later, so that a label looks into the test period; else 'train'.
+    """
+    keys = list(keys)
+    time = F.unix_micros(order)
+    placed = S.positions(candles.select(*keys, order), keys, order)
+    series = placed.groupBy(*keys).agg(F.count_if(time < cut).alias("_before"), F.max(time).alias("_last"))
+    looking = placed.join(series.where(F.col("_last") >= cut), keys).where(F.col(S.POS) > F.col("_before") - horizon)
+    gaps = looking.groupBy(*keys).agg(F.min(time).alias("_gap"))  # one row per series
+    split = F.when(time >= cut, "test").when(time >= F.col("_gap"), "gap").otherwise("train")
+    return rows.join(gaps, keys, "left").withColumn("split", split).drop("_gap")
