@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import labels as L
+from candela.operators.gaps import missing_ranges
 from candela.operators.split import chronological_index as _index
 from candela.session import configure, job_dir
 from candela.sources import candle_pages as CP
@@ -96,6 +97,11 @@ def index_candle_table(spark: SparkSession, tables_dir: str, max_rows: int = 100
     return table.index()
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time ranges missing inside each candle series, to be fetched again."""
+    return missing_ranges(candles(spark, tables_dir))
+
+
 def time_range(
     spark: SparkSession,
     tables_dir: str,
@@ -308,3 +314,23 @@ top AS (
 SELECT c.symbol, c.timeframe, c.ts, c.open, c.high, c.low, c.close, c.volume
 FROM candles c JOIN top t ON c.symbol = t.symbol AND c.timeframe = t.timeframe
 """
+
+# Per pair of neighbouring candles of a series with times missing between them.
+MISSING_RANGES_SQL = """
+WITH clean AS (
+    SELECT DISTINCT symbol, timeframe, CAST(floor(raw[1]) AS BIGINT) * 1000 AS t
+    FROM candle_pages
+    WHERE len(raw) = 6 AND len(list_filter(raw, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+),
+pairs AS (
+    SELECT *, lead(t) OVER (PARTITION BY symbol, timeframe ORDER BY t) AS following,
+           CAST(regexp_extract(timeframe, '^[0-9]+') AS BIGINT) * 1000000
+           * CASE right(timeframe, 1) WHEN 'm' THEN 60 WHEN 'h' THEN 3600 ELSE 86400 END AS step
+    FROM clean
+    WHERE regexp_full_match(timeframe, '0*[1-9][0-9]*[mhd]')
+)
+SELECT symbol, timeframe, make_timestamp(t + step) AS start_ts,
+       make_timestamp(t + (following - t - 1) // step * step) AS end_ts, (following - t - 1) // step AS missing
+FROM pairs
+WHERE following - t > step
+"""
