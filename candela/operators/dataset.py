@@ -18,7 +18,7 @@ from candela.functions.arith import is_infinite
 from candela.operators import indicators as I
 from candela.operators import labels as L
 from candela.operators import series as S
-from candela.operators.split import out_of_time_split, train_rows
+from candela.operators.split import train_rows
 
 KEYS = ("symbol", "timeframe")
 KEY_COLUMNS = ("symbol", "timeframe", "ts")
@@ -48,22 +48,6 @@ def drop_incomplete(rows: DataFrame, inputs: Sequence[str], *, finite_only: bool
     return rows.where(cond)
 
 
-def prepare_full(
-    candles: DataFrame,
-    *,
-    horizon: int = 30,
-    threshold: float = 0.5,
-    keys: Sequence[str] = KEYS,
-    block_rows: int = S.DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Enrich, drop incomplete rows, label over the kept rows, drop the last H kept rows."""
-    inputs = I.model_inputs("full")
-    enriched = I.features(candles, "full", keys=keys, block_rows=block_rows)
-    kept = drop_incomplete(enriched, inputs)
-    labelled = L.label_pct_then_trim(kept, keys=keys, horizon=horizon, threshold=threshold, block_rows=block_rows)
-    return labelled.select(*keys, "ts", *inputs, "target")
-
-
 def label_compact(
     candles: DataFrame,
     *,
@@ -87,21 +71,6 @@ def label_compact(
     return S.home_rows(d).select(*keys, "ts", *inputs, "target")
 
 
-def prepare_compact(
-    candles: DataFrame,
-    *,
-    horizon: int = 30,
-    threshold: float = 0.5,
-    test_size: float = 0.3,
-    keys: Sequence[str] = KEYS,
-    block_rows: int = S.DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Enrich, label and trim, drop incomplete rows, split by time per series."""
-    labelled = label_compact(candles, horizon=horizon, threshold=threshold, keys=keys, block_rows=block_rows)
-    kept = drop_incomplete(labelled, I.model_inputs("compact"))
-    return out_of_time_split(kept, keys=keys, test_size=test_size)
-
-
 def compact_summary(labelled: DataFrame, *, keys: Sequence[str] = KEYS, test_size: float = 0.3) -> DataFrame:
     """Row counts through compact preparation, per series, from one aggregate.
 

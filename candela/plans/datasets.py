@@ -16,6 +16,18 @@ from candela.sources import files as FS
 KEYS = ["symbol", "timeframe", "ts"]
 
 
+def full_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candles with the full-profile features, computed once per input folder."""
+    root = job_dir(spark, "full_features", tables_dir, fresh=False)
+    return FS.published_table(spark, root, lambda: I.features(candles(spark, tables_dir), "full"))
+
+
+def compact_labelled(spark: SparkSession, tables_dir: str, horizon: int = 30, threshold: float = 0.5) -> DataFrame:
+    """The candles with compact features and labels, rows with missing inputs included, computed once."""
+    root = job_dir(spark, f"compact_labelled_h{horizon}_t{threshold}", tables_dir, fresh=False)
+    return FS.published_table(spark, root, lambda: D.label_compact(candles(spark, tables_dir), horizon=horizon, threshold=threshold))
+
+
 def label_first_touch_pct(spark, tables_dir, horizon: int = 30, threshold: float = 0.5):
     """Percent-barrier label of every candle over rows i..i+H-1."""
     return L.label_pct(candles(spark, tables_dir), horizon=horizon, threshold=threshold).select(*KEYS, "target")
@@ -33,22 +45,26 @@ def out_of_time_split(spark, tables_dir, test_size: float = 0.3):
 
 def drop_incomplete(spark, tables_dir, finite: bool = False):
     """Full-profile feature rows with every input present (optionally finite)."""
-    table = I.features(candles(spark, tables_dir), "full")
+    table = full_features(spark, tables_dir)
     return D.drop_incomplete(table, I.model_inputs("full"), finite_only=finite).select(*KEYS, "close")
 
 
 def infinite_audit(spark, tables_dir, min_count: int = 2):
     """Infinite values per full-profile input, columns with at least ``min_count``."""
-    table = I.features(candles(spark, tables_dir), "full")
+    table = full_features(spark, tables_dir)
     return D.infinite_audit(table, I.model_inputs("full"), min_count=min_count)
 
 
 def prepared_full(spark, tables_dir, horizon: int = 30, threshold: float = 0.5) -> DataFrame:
-    return D.prepare_full(candles(spark, tables_dir), horizon=horizon, threshold=threshold)
+    """Full-profile rows with every input, labelled; the last rows of each series dropped."""
+    kept = D.drop_incomplete(full_features(spark, tables_dir), I.model_inputs("full"))
+    return L.label_pct_then_trim(kept, horizon=horizon, threshold=threshold).select(*KEYS, *I.model_inputs("full"), "target")
 
 
 def prepared_compact(spark, tables_dir, horizon: int = 30, threshold: float = 0.5, test_size: float = 0.3):
-    return D.prepare_compact(candles(spark, tables_dir), horizon=horizon, threshold=threshold, test_size=test_size)
+    """Labelled compact-profile rows with every input, split by time."""
+    labelled = compact_labelled(spark, tables_dir, horizon, threshold)
+    return _split(D.drop_incomplete(labelled, I.model_inputs("compact")), test_size=test_size)
 
 
 def prepare_full_dataset(spark: SparkSession, tables_dir: str, horizon: int = 30, threshold: float = 0.5):
@@ -58,7 +74,7 @@ def prepare_full_dataset(spark: SparkSession, tables_dir: str, horizon: int = 30
     rows before and after null removal, and the label distribution.
     """
     out = job_dir(spark, "prepare_full_dataset", tables_dir)
-    enriched = I.features(candles(spark, tables_dir), "full")
+    enriched = full_features(spark, tables_dir)
     flagged = enriched.withColumn("_complete", D.complete(I.model_inputs("full")))
     FS.write_report(
         spark,
@@ -67,9 +83,7 @@ def prepare_full_dataset(spark: SparkSession, tables_dir: str, horizon: int = 30
         ),
         f"{out}/null_removal",
     )
-    table = L.label_pct_then_trim(
-        enriched.where(D.complete(I.model_inputs("full"))), horizon=horizon, threshold=threshold
-    ).select(*KEYS, *I.model_inputs("full"), "target")
+    table = prepared_full(spark, tables_dir, horizon, threshold)
     FS.write_enriched(table, f"{out}/enriched", horizon)
     written = FS.read_enriched(spark, f"{out}/enriched", table.schema)
     FS.write_report(spark, D.label_distribution(written), f"{out}/label_distribution")
@@ -133,7 +147,7 @@ def prepare_compact_dataset(
     Also writes the counts before and after null removal and the split sizes.
     """
     out = job_dir(spark, "prepare_compact_dataset", tables_dir)
-    labelled = D.label_compact(candles(spark, tables_dir), horizon=horizon, threshold=threshold)
+    labelled = compact_labelled(spark, tables_dir, horizon, threshold)
     FS.write_report(spark, D.compact_summary(labelled, test_size=test_size), f"{out}/summary")
     table = _split(D.drop_incomplete(labelled, I.model_inputs("compact")), test_size=test_size)
     write_compact_split(spark, table, out)
@@ -169,13 +183,13 @@ def features_and_target(spark: SparkSession, tables_dir: str):
 
 def label_distribution(spark, tables_dir):
     """Label counts per series of the compact prepared table."""
-    labelled = D.label_compact(candles(spark, tables_dir))
+    labelled = compact_labelled(spark, tables_dir)
     return D.label_distribution(D.drop_incomplete(labelled, I.model_inputs("compact")))
 
 
 def dataset_summary(spark, tables_dir, test_size: float = 0.3):
     """Row counts through compact preparation per series."""
-    return D.compact_summary(D.label_compact(candles(spark, tables_dir)), test_size=test_size)
+    return D.compact_summary(compact_labelled(spark, tables_dir), test_size=test_size)
 
 
 def class_weights(spark, tables_dir):

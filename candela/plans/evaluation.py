@@ -54,15 +54,7 @@ def write_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = M.confusion_cells(M.pair_counts(scored))
     summary = M.evaluation_summary(cells)
     summary.coalesce(1).write.json(f"{out}/summary")
-    pc = M.per_class(cells)
-    detail = pc.groupBy("model_id").agg(F.sort_array(F.collect_list(F.struct("class", "precision", "recall", "f1", "support"))).alias("c")).select(
-        "model_id",
-        F.transform("c", lambda x: x["precision"]).alias("precision_per_class"),
-        F.transform("c", lambda x: x["recall"]).alias("recall_per_class"),
-        F.transform("c", lambda x: x["f1"]).alias("f1_per_class"),
-        F.transform("c", lambda x: x["support"]).alias("support_per_class"),
-    )
-    summary.join(detail, "model_id").coalesce(1).write.json(f"{out}/detail")
+    summary.join(M.per_class_arrays(cells), "model_id").coalesce(1).write.json(f"{out}/detail")
     scored.select("model_id", "feedback_id", "request_id", "instance", "actual", "predicted").write.option(
         "header", True
     ).csv(f"{out}/predictions")

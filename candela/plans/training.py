@@ -127,9 +127,10 @@ def evaluate_compact_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     cells = M.confusion_cells(counts)
-    M.evaluation_summary(cells).coalesce(1).write.json(f"{out}/summary")
+    summary = M.evaluation_summary(cells)
+    summary.coalesce(1).write.json(f"{out}/summary")
     M.classification_report(cells).coalesce(1).write.json(f"{out}/report")
-    M.per_class(cells).coalesce(1).write.json(f"{out}/detail")
+    summary.join(M.per_class_arrays(cells), "model_id").coalesce(1).write.json(f"{out}/detail")
     preds.write.option("header", True).csv(f"{out}/predictions_csv")
     T.importances(spark, bundle.model, COMPACT_INPUTS).write.json(f"{out}/importances")
     return preds
@@ -164,9 +165,15 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the three presets on the finite compact train rows and report training accuracy."""
+    """Fit the three presets on the finite compact train rows and report training accuracy.
+
+    The numbers of rows kept and dropped for an infinite input are written beside it.
+    """
     train = compact_prepared(spark, tables_dir).where(F.col("split") == "train")
     kept = T.finite_rows(train, COMPACT_INPUTS).cache()
+    used = kept.count()
+    dropped = {"rows": used, "infinite_rows_dropped": train.count() - used}
+    write_json_doc(spark, dropped, f"{job_dir(spark, 'train_forest', tables_dir)}/rows")
     rows = []
     for name, p in T.PRESETS.items():
         model = T.fit_preset(kept, COMPACT_INPUTS, name)
