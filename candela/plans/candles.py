@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from candela.operators.split import chronological_index as _index
 from candela.session import configure, job_dir
 from candela.sources import candle_pages as CP
 from candela.sources import upsert as U
+from candela.sources.feature_table import FeatureTable
 from candela.sources.files import list_dirs, path_exists, published_table, read_candle_files
 from candela.sources.ranged_table import RangedCandles
 from candela.sources.tables import read_table
@@ -78,22 +80,34 @@ def upsert_candle_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select(*CANDLE_COLUMNS)
 
 
-def index_candle_table(spark: SparkSession, tables_dir: str, max_rows: int = 100_000) -> DataFrame:
-    """Merge new fetch runs into the range-indexed candle table, earliest first; returns its index.
+def new_runs(spark: SparkSession, tables_dir: str, done: set[str]) -> Iterator[tuple[str, DataFrame]]:
+    """Name and rows of each fetch run that is not done yet, earliest first.
 
-    The pages are dealt to folders by fetch run once, so each merge reads its own run and the files
-    that it overlaps.
+    The pages are dealt to folders by fetch run once, so each run reads only its own rows.
     """
-    table = RangedCandles(spark, job_dir(spark, "index_candle_table", tables_dir, fresh=False, follow_changes=False), max_rows)
     pages = read_table(spark, tables_dir, "candle_pages")
-    done = {batch for _, _, batch in table.commits()}
     order = CP.batch_order(pages).orderBy("run_started_at", "fetch_id").select("fetch_id").collect()
     todo = [r["fetch_id"] for r in order if f"run-{r['fetch_id']}" not in done]
     if todo:
         staged = job_dir(spark, "fetch_runs", tables_dir)
         pages.where(F.col("fetch_id").isin(todo)).withColumn("run", F.col("fetch_id")).write.partitionBy("run").parquet(staged)
-        for run in todo:
-            table.merge(spark.read.schema(pages.schema).parquet(f"{staged}/run={run}"), f"run-{run}")
+    for run in todo:
+        yield f"run-{run}", spark.read.schema(pages.schema).parquet(f"{staged}/run={run}")
+
+
+def update_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply new fetch runs to the stored feature table, earliest first; returns its rows."""
+    table = FeatureTable(spark, job_dir(spark, "update_features", tables_dir, fresh=False, follow_changes=False))
+    for name, run in new_runs(spark, tables_dir, {batch for _, _, batch in table.commits()}):
+        table.update(run, name)
+    return table.read()
+
+
+def index_candle_table(spark: SparkSession, tables_dir: str, max_rows: int = 100_000) -> DataFrame:
+    """Merge new fetch runs into the range-indexed candle table, earliest first; returns its index."""
+    table = RangedCandles(spark, job_dir(spark, "index_candle_table", tables_dir, fresh=False, follow_changes=False), max_rows)
+    for name, run in new_runs(spark, tables_dir, {batch for _, _, batch in table.commits()}):
+        table.merge(run, name)
     return table.index()
 
 
