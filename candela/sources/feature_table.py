@@ -43,7 +43,7 @@ class FeatureTable:
         return sorted((int(number), attempt, run) for number, attempt, run in marks)
 
     def reports(self) -> dict[str, dict]:
-        """By run: rows added, and earlier rows worked out again."""
+        """By run: rows in the table, rows added, and earlier rows worked out again."""
         return {run: read_json_doc(self.spark, f"{self.root}/{attempt}/report") for _, attempt, run in self.commits()}
 
     def read(self) -> DataFrame:
@@ -110,7 +110,8 @@ class FeatureTable:
         kept.select(*ends.columns).unionByName(ends.join(changed, SERIES, "left_anti")).write.parquet(f"{out}/ends")
 
         written = self.spark.read.parquet(f"{out}/features").count()
-        added = written if not done else self.spark.read.parquet(f"{out}/features").join(self.read().select(*KEYS), KEYS, "left_anti").count()
-        write_json_doc(self.spark, {"rows_added": added, "rows_recomputed": written - added}, f"{out}/report")
+        total = self.candles.index().agg(F.coalesce(F.sum("candles"), F.lit(0))).first()[0]
+        before = read_json_doc(self.spark, f"{self.root}/{done[-1][1]}/report")["rows"] if done else 0
+        write_json_doc(self.spark, {"rows": total, "rows_added": total - before, "rows_recomputed": written - total + before}, f"{out}/report")
         touch(self.spark, f"{self.root}/commits/{len(done)}__{attempt}__{run}")
         return True

@@ -29,7 +29,7 @@ def test_runs_append_insert_and_repeat(spark, tmp_path):
     table = FeatureTable(spark, str(tmp_path))
     assert not table.update(pages(runs[0], 0), "run-0")
     table.update(pages(runs[1].assign(close=1.0), 9), "revised copies")
-    assert [tuple(r.values()) for r in table.reports().values()] == [(KEPT + 149, 0), (70, 0), (90, 0), (1, 99), (0, 0)]
+    assert [(r["rows_added"], r["rows_recomputed"]) for r in table.reports().values()] == [(KEPT + 149, 0), (70, 0), (90, 0), (1, 99), (0, 0)]
 
     found = table.read().orderBy("symbol", "ts").toPandas()
     whole = I.features(table.candles.read(), "full").orderBy("symbol", "ts").toPandas()
