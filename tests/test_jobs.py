@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candela.operators import indicators as I
 from candela.operators import requests as R
 from candela.plans import datasets as DS
+from candela.plans import evaluation as EV
 from candela.plans import scoring as SC
 from candela.plans import training as TR
 from candela.plans.candles import candles
@@ -150,3 +151,19 @@ def test_every_request_gets_one_response(spark, tiny):
     ok = {r["request_id"]: r["predictions"] for r in lenient if r["status"] == "ok"}
     assert all(ok[r["request_id"]] == r["predictions"] for r in strict if r["status"] == "ok")
     assert requests.where(F.col("content_type") == R.CSV).count() == 0 or any(outcomes[i]["content_type"] == R.CSV for i in ok)
+
+
+def test_evaluation_summary_of_each_model(spark, tiny):
+    feedback = read_table(spark, tiny, "prediction_feedback").toPandas().dropna(subset=["actual"]).drop_duplicates("feedback_id")
+    found = {r["model_id"]: r for r in EV.write_evaluation(spark, tiny).collect()}
+    assert set(found) == set(feedback["model_id"])
+    for model, rows in feedback.groupby("model_id"):
+        r = found[model]
+        cells = np.array(r["confusion"])
+        assert r["classes"] == sorted({*rows["actual"].astype(int), *rows["predicted"]}) and r["samples"] == len(rows) == cells.sum()
+        expected = pd.crosstab(rows["actual"].astype(int), rows["predicted"]).reindex(index=r["classes"], columns=r["classes"], fill_value=0)
+        assert (cells == expected.to_numpy()).all() and r["accuracy"] == pytest.approx((rows["actual"] == rows["predicted"]).mean())
+        hits, named, real = np.diag(cells), cells.sum(axis=0), cells.sum(axis=1)
+        assert r["macro_precision"] == pytest.approx(np.mean(hits / np.maximum(named, 1)))
+        assert r["macro_recall"] == pytest.approx(np.mean(hits / np.maximum(real, 1)))
+        assert r["macro_f1"] == pytest.approx(np.mean(2 * hits / np.maximum(named + real, 1)))
