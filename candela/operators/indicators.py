@@ -9,18 +9,21 @@ columns it needs and its expression.  Asking for some columns builds only
 those and what they depend on, in stages that share one window spec (one
 shuffle, one sort): trailing windows over the candle, expressions over them,
 windows over those, and finally the bias-adjusted EMAs, which Spark has no
-built-in for and which run in one pandas pass per block.
+built-in for and which run in one pandas pass over the closes of each block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.udf import UserDefinedFunction
 
 from candela.functions.arith import div
 from candela.functions.calendar import calendar_columns, cyclical_columns
@@ -199,7 +202,7 @@ def _catalog(profile: str) -> dict[str, Col]:
     for name, expr in cyc.items():
         cat[name] = Col("p2", ("hour", "day_of_week"), lambda ctx, e=expr: e)
 
-    # Bias-adjusted EMAs and MACD come from one pandas pass per block.
+    # Bias-adjusted EMAs and MACD come from one pandas pass over the closes.
     for s in EMA_SPANS:
         cat[f"ema_{s}"] = Col(EMA, (), None, back=ema_lookback(s))
     macd_back = ema_lookback(MACD_SLOW) + ema_lookback(MACD_SIGNAL)
@@ -209,29 +212,29 @@ def _catalog(profile: str) -> dict[str, Col]:
     return cat
 
 
-FULL_FEATURES = (
-    "price_change_1 price_change_5 price_change_15 price_change_30 "
-    "sma_5 sma_10 sma_20 sma_50 ema_5 ema_10 ema_20 "
-    "price_sma_5_ratio price_sma_20_ratio price_ema_10_ratio "
-    "volatility_10 volatility_20 price_range "
-    "volume_sma_10 volume_ratio volume_change vwap price_vwap_ratio "
-    "rsi_14 rsi_7 macd macd_signal macd_histogram "
-    "bb_upper bb_lower bb_width bb_position "
-    "stoch_k stoch_d williams_r atr mfi "
-    "hour day_of_week is_weekend hour_sin hour_cos dow_sin dow_cos "
-    "support_level resistance_level support_distance resistance_distance "
-    "bid_ask_spread spread_ratio"
-).split()
-
-COMPACT_FEATURES = (
-    "sma_5 sma_10 sma_20 sma_50 ema_12 ema_26 "
-    "macd macd_signal macd_histogram rsi "
-    "bb_upper bb_lower bb_middle bb_width bb_position "
-    "volume_sma_20 volume_ratio "
-    "price_change_1 volume_change_1 price_change_3 volume_change_3 "
-    "price_change_5 volume_change_5 price_change_10 volume_change_10 "
-    "volatility_10 volatility_30"
-).split()
+FULL_FEATURES = [
+    "price_change_1", "price_change_5", "price_change_15", "price_change_30",
+    "sma_5", "sma_10", "sma_20", "sma_50", "ema_5", "ema_10", "ema_20",
+    "price_sma_5_ratio", "price_sma_20_ratio", "price_ema_10_ratio",
+    "volatility_10", "volatility_20", "price_range",
+    "volume_sma_10", "volume_ratio", "volume_change", "vwap", "price_vwap_ratio",
+    "rsi_14", "rsi_7", "macd", "macd_signal", "macd_histogram",
+    "bb_upper", "bb_lower", "bb_width", "bb_position",
+    "stoch_k", "stoch_d", "williams_r", "atr", "mfi",
+    "hour", "day_of_week", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos",
+    "support_level", "resistance_level", "support_distance", "resistance_distance",
+    "bid_ask_spread", "spread_ratio",
+]
+
+COMPACT_FEATURES = [
+    "sma_5", "sma_10", "sma_20", "sma_50", "ema_12", "ema_26",
+    "macd", "macd_signal", "macd_histogram", "rsi",
+    "bb_upper", "bb_lower", "bb_middle", "bb_width", "bb_position",
+    "volume_sma_20", "volume_ratio",
+    "price_change_1", "volume_change_1", "price_change_3", "volume_change_3",
+    "price_change_5", "volume_change_5", "price_change_10", "volume_change_10",
+    "volatility_10", "volatility_30",
+]
 
 PRICES = ["open", "high", "low", "close", "volume"]
 PROFILES = {"full": FULL_FEATURES, "compact": COMPACT_FEATURES}
@@ -259,30 +262,46 @@ def _resolve(cat: dict[str, Col], names: Iterable[str]) -> list[str]:
     return seen
 
 
-def _ema_frame(spans: Sequence[int], macd: bool, schema: StructType):
-    """The per-block pandas step.  It closes over plain values only, so tasks
-    can run it without importing this package."""
-    pos = S.POS
+def _averages(spans: Sequence[int], macd: bool) -> UserDefinedFunction:
+    """A function of (block id, close) giving the block's EMAs and MACD values.
+
+    Python receives these two columns only; all others wait in the JVM.  Rows must arrive grouped by
+    block and in time order, so the function counts as non-deterministic: Spark then neither drops the
+    sort below it nor filters rows ahead of it.  It closes over plain values only, so tasks can run it
+    without importing this package.
+    """
     fast, slow, sig = MACD_FAST, MACD_SLOW, MACD_SIGNAL
     spans = tuple(spans)
     needed = tuple(sorted(set(spans) | ({fast, slow} if macd else set())))
-    names = schema.fieldNames()
+    names = [f"ema_{s}" for s in spans] + (["macd", "macd_signal", "macd_histogram"] if macd else [])
 
-    def run(pdf):
-        pdf = pdf.sort_values(pos, kind="stable")
-        close = pdf["close"].astype("float64")
+    def one_block(close: pd.Series) -> pd.DataFrame:
         emas = {s: close.ewm(span=s, adjust=True).mean() for s in needed}
-        for s in spans:
-            pdf[f"ema_{s}"] = emas[s].to_numpy()
+        found = {f"ema_{s}": emas[s] for s in spans}
         if macd:
             line = emas[fast] - emas[slow]
             signal = line.ewm(span=sig, adjust=True).mean()
-            pdf["macd"] = line.to_numpy()
-            pdf["macd_signal"] = signal.to_numpy()
-            pdf["macd_histogram"] = (line - signal).to_numpy()
-        return pdf[names]
-
-    return run
+            found |= {"macd": line, "macd_signal": signal, "macd_histogram": line - signal}
+        return pd.DataFrame(found)
+
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        block, parts = None, []
+        for ids, closes in batches:
+            closes = closes.astype("float64")
+            edges = [0, *(np.flatnonzero(ids.to_numpy()[1:] != ids.to_numpy()[:-1]) + 1).tolist(), len(ids)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                if a == b:
+                    continue
+                if parts and ids.iloc[a] != block:
+                    yield one_block(pd.concat(parts, ignore_index=True))
+                    parts = []
+                block = ids.iloc[a]
+                parts.append(closes.iloc[a:b])
+        if parts:
+            yield one_block(pd.concat(parts, ignore_index=True))
+
+    schema = StructType([StructField(n, DoubleType(), True) for n in names])
+    return F.pandas_udf(run, schema).asNondeterministic()
 
 
 def with_indicators(
@@ -309,6 +328,8 @@ def with_indicators(
     b = S.block_size(block_rows, back, fwd)
     df = S.blocked(candles, keys, back=back, fwd=fwd, block_rows=block_rows)
     ctx = Ctx(w=S.block_window(keys), block_rows=b)
+    if any(cat[n].stage == EMA for n in order):
+        df = df.repartition(*keys, S.BLK)  # the shuffle that the windows need as well
 
     if "_carry_cv" in order:
         own = df.where(c(S.HOME))
@@ -326,8 +347,7 @@ def with_indicators(
 
     for stage in _STAGES:
         if stage == EMA and extra is not None:
-            # Forward windows (labels) share the block layout and sort; they
-            # run before the pandas step, which does not keep the partitioning.
+            # Forward windows (labels) share the block layout and sort.
             df = extra(df, ctx)
             extra = None
         todo = [n for n in order if cat[n].stage == stage]
@@ -336,12 +356,9 @@ def with_indicators(
         if stage == EMA:
             spans = sorted({int(n.split("_")[1]) for n in todo if n.startswith("ema_")})
             macd = any(n.startswith("macd") for n in todo)
-            out_fields = list(df.schema.fields) + [
-                StructField(n, DoubleType(), True)
-                for n in [f"ema_{s}" for s in spans] + (["macd", "macd_signal", "macd_histogram"] if macd else [])
-            ]
-            schema = StructType(out_fields)
-            df = df.groupBy(*keys, S.BLK).applyInPandas(_ema_frame(spans, macd, schema), schema)
+            found = _averages(spans, macd)(F.xxhash64(*keys, S.BLK), c("close"))
+            ordered = df.sortWithinPartitions(*keys, S.BLK, S.POS)  # free after a window of this order
+            df = ordered.withColumn("_averages", found).select("*", "_averages.*").drop("_averages")
         else:
             depth: dict[str, int] = {}
             for n in todo:
@@ -363,8 +380,15 @@ def indicator_table(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Series keys, ``ts``, the ``keep`` columns and the indicator columns, one row per candle."""
-    df = with_indicators(candles, names, keys=keys, profile=profile, block_rows=block_rows)
-    return S.home_rows(df).select(*keys, "ts", *keep, *names)
+    cat = _catalog(profile)
+    order = _resolve(cat, names)
+    if all(cat[n].stage in ("p1", "p2", "p3") for n in order):  # each row by itself: no order, no shuffle
+        df = candles
+        for n in order:
+            df = df.withColumn(n, cat[n].build(None))
+    else:
+        df = S.home_rows(with_indicators(candles, names, keys=keys, profile=profile, block_rows=block_rows))
+    return df.select(*keys, "ts", *keep, *names)
 
 
 def features(

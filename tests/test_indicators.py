@@ -158,3 +158,24 @@ def test_hot_pair_does_not_depend_on_blocks(spark, tiny):
     whole = hot_pair_features(spark, tiny, block_rows=10**9).toPandas().sort_values("ts").reset_index(drop=True)
     assert len(small) == len(whole) > 120
     pd.testing.assert_frame_equal(small, whole, check_exact=False, rtol=1e-12, atol=1e-12)
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_averages_of_many_short_blocks_survive_filters_and_sums(spark):
+    """The averages depend on row order, which neither a filter nor an aggregate above them may undo."""
+    bars = pd.concat([random_series(900, seed=k, symbol=f"S{k}") for k in range(5)])
+    rows = I.indicator_table(to_spark(spark, bars.sample(frac=1, random_state=1)), ["ema_5", "macd"], block_rows=1)
+    for symbol, own in bars.groupby("symbol"):
+        expected = own.sort_values("ts")["close"].ewm(span=5).mean()
+        one = rows.where(rows["symbol"] == symbol)
+        assert one.groupBy().sum("ema_5").first()[0] == pytest.approx(expected.sum())
+        assert one.orderBy("ts", ascending=False).first()["ema_5"] == pytest.approx(expected.iloc[-1])
+
+
+def test_columns_of_single_rows_need_no_shuffle(spark):
+    bars = to_spark(spark, random_series(50, seed=1))
+    for names in (["price_range"], ["bid_ask_spread", "spread_ratio"], ["hour", "is_weekend"], ["hour_sin", "dow_cos"]):
+        assert "hashpartitioning" not in plan_of(I.indicator_table(bars, names))
