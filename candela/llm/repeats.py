@@ -4,7 +4,9 @@ A string of ``length`` bytes is known by the least hash among the shorter string
 Equal strings have equal anchors, so only those whose anchor occurs again can be repeated, and most
 text is settled by counting anchors. Neighbouring strings with one anchor form a stretch; where a
 whole stretch occurs again, all its strings do. Only stretches that share an anchor but differ have
-their strings compared one by one, each distinct stretch once.
+their strings compared one by one, each distinct stretch once. They travel as text, a third of the
+size of their strings' hashes, and meet by anchor; an anchor with very many different stretches has
+its strings compared as rows instead, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -12,16 +14,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from candela.llm.arrow_text import flat_text, text_slices
-
 _ANCHOR = 32
 _DRAWS = np.random.default_rng(11)
 _GEAR = _DRAWS.integers(0, 1 << 32, 256, dtype=np.uint32)
 _BYTE = _DRAWS.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BUCKETS = 64
+_BUCKET_BYTES = 4 << 20  # text of stretches that one task compares at a time
+_SLICE_BYTES = 4 << 20
 
 
 def stretches(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,13 +73,35 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
-def remove_repeated_strings(docs: DataFrame, work_dir: str, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _texts(batch: pa.RecordBatch):
+    """Runs of whole rows of about ``_SLICE_BYTES`` of text: the rows' places, bytes and offsets."""
+    unpack, places, parts, size = zstandard.ZstdDecompressor().decompress, [], [], 0
+    for place, packed in enumerate(batch.column("packed")):
+        places.append(place)
+        parts.append(unpack(packed.as_py()))
+        size += len(parts[-1])
+        if size >= _SLICE_BYTES or place == batch.num_rows - 1:
+            yield np.array(places), np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+            places, parts, size = [], [], 0
+
+
+def _inner_strings(raws: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, stretch number and place in its stretch of every string that lies in one stretch."""
+    sizes = np.array([len(r) for r in raws], np.int64)
+    hashes = string_hashes(np.frombuffer(b"".join(raws), np.uint8), length)
+    number = np.repeat(np.arange(len(raws)), sizes - length + 1)
+    place = np.arange(len(number)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
+    return hashes[(np.cumsum(sizes) - sizes)[number] + place], number, place
+
+
+def remove_repeated_strings(docs: DataFrame, work_dir: str, length: int = 200, key: str = "doc_id", text: str = "text", crowd: int = 10_000) -> DataFrame:
     """``key, n_bytes, n_removed, n_spans, kept`` for every row with an id.
 
     A byte goes if a string of ``length`` bytes around it also starts anywhere else, in the same
     text or another. ``kept`` holds the remaining bytes, which need not be whole characters;
-    ``n_spans`` counts the gaps. A null text is empty. Ids must be unique; other columns are
-    ignored. ``work_dir`` is a folder of this run that all executors reach.
+    ``n_spans`` counts the gaps. A null text is empty. Rows that share an id are texts of their own;
+    other columns are ignored. An anchor with over ``crowd`` different stretches has its strings
+    compared as rows. ``work_dir`` is a folder of this run that all executors reach.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
@@ -86,68 +110,93 @@ def remove_repeated_strings(docs: DataFrame, work_dir: str, length: int = 200, k
         frame.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
+    def pack(batches):
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            packed = [squeeze((t.as_py() or "").encode()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(packed, pa.binary())], names=["row", "id", "packed"])
+
+    # written once, so that row numbers hold and text travels small
+    texts = save(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(pack, "row long, id long, packed binary"), "texts")
+
     def list_stretches(batches):
         for batch in batches:
-            for part, data, at in text_slices(batch, "text"):
+            for places, data, at in _texts(batch):
                 number, _, _, anchors, digests = _named(data, at, length)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(number)), pa.array(anchors), pa.array(digests)], names=["id", "anchor", "stretch"])
+                yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(places[number])), pa.array(anchors), pa.array(digests)], names=["row", "anchor", "stretch"])
 
-    found = save(rows.mapInArrow(list_stretches, "id long, anchor long, stretch long"), "stretches")
+    found = save(texts.select("row", "packed").mapInArrow(list_stretches, "row long, anchor long, stretch long"), "stretches")
     again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").select("anchor", "mixed")
     seen = save(found.join(again, "anchor"), "seen")
-    known = seen.groupBy("stretch").agg(F.count("*").alias("n"), F.min("id").alias("keeper"), F.max("mixed").alias("mixed"))
-    marks = seen.select("id", "stretch").distinct().join(known, "stretch").groupBy("id").agg(
-        F.collect_list(F.when(F.col("n") > 1, F.col("stretch"))).alias("whole"), F.collect_list(F.when(F.col("mixed") & (F.col("id") == F.col("keeper")), F.col("stretch"))).alias("open"))
-    marks = save(marks, "marks")
-
-    def open_strings(batches):
+    known = save(seen.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min("row").alias("keeper"), F.max("mixed").alias("mixed")), "known")
+    crowded = known.where("mixed").groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded"))
+    whole = seen.join(known.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("row", F.col("stretch").alias("whole"))
+    differing = known.where("mixed").select(F.col("keeper").alias("row"), F.col("stretch").alias("open"))
+    marks = whole.withColumn("open", F.lit(None).cast("long")).unionByName(differing.withColumn("whole", F.lit(None).cast("long")))
+    marks = save(marks.groupBy("row").agg(F.collect_list("whole").alias("whole"), F.collect_list("open").alias("open")), "marks")
+
+    def open_stretches(batches):
         for batch in batches:
-            for t, i, wanted in zip(batch.column("text"), batch.column("id").to_pylist(), batch.column("open")):
-                data, at = flat_text(pa.array([t.as_py()], pa.string()))
-                _, first, last, _, digests = _named(data, at, length)
-                chosen = np.isin(digests, wanted.values.to_numpy())
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[chosen], last[chosen])] or [np.zeros(0, np.int64)])
-                hashes = string_hashes(data, length)[starts] if len(starts) else np.zeros(0, np.uint64)
-                bucket = (hashes >> np.uint64(58)).astype(int)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(_BUCKETS + 1))
-                packed = [(b, i, hashes[order[x:y]].tobytes(), starts[order[x:y]].astype(np.int32).tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
-                if packed:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "id", "hashes", "starts"])
-
-    open_rows = rows.join(marks.where(F.size("open") > 0).select("id", "open"), "id").mapInArrow(open_strings, "bucket int, id long, hashes binary, starts binary")
-
-    def unpack(batches):
+            wanted = batch.column("open")
+            for places, data, at in _texts(batch):
+                number, first, last, anchors, digests = _named(data, at, length)
+                bounds = np.searchsorted(number, np.arange(len(places) + 1))
+                chosen = [a + np.flatnonzero(np.isin(digests[a:b], wanted[int(p)].values.to_numpy())) for p, a, b in zip(places, bounds[:-1], bounds[1:])]
+                # a stretch that its text holds several times travels once
+                chosen = np.concatenate([c[np.unique(digests[c], return_index=True)[1]] for c in chosen])
+                number, first, last = number[chosen], first[chosen], last[chosen]
+                raws = [data[a : b + length].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+                yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(places[number])), pa.array(anchors[chosen]), pa.array((first - at[number]).astype(np.int64)), pa.array(raws, pa.binary())], names=["row", "anchor", "first", "raw"])
+
+    unsettled = texts.select("row", "packed").join(marks.where(F.size("open") > 0).select("row", "open"), "row")
+    unsettled = save(unsettled.mapInArrow(open_stretches, "row long, anchor long, first long, raw binary"), "open").join(crowded, "anchor", "left")
+    buckets = int((spark.read.parquet(f"{work_dir}/open").agg(F.sum(F.octet_length("raw"))).first()[0] or 0) // _BUCKET_BYTES) + 1
+
+    def compare(group: pa.Table) -> pa.Table:
+        """Runs of starts whose strings occur again among the stretches of a bucket."""
+        hashes, number, place = _inner_strings(group.column("raw").to_pylist(), length)
+        order = np.argsort(hashes)
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        again = np.zeros(len(hashes), bool)
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        hit = np.flatnonzero(again)
+        new = np.append(True, (np.diff(hit) > 1) | (np.diff(number[hit]) > 0)) if len(hit) else np.zeros(0, bool)
+        a, b = hit[new], hit[np.append(new[1:], True)] if len(hit) else hit
+        row, first = group.column("row").to_numpy()[number[a]], group.column("first").to_numpy()[number[a]]
+        return pa.table({"row": row, "a": first + place[a], "b": first + place[b]})
+
+    def single_strings(batches):
         for batch in batches:
-            hashes = [np.frombuffer(h, np.int64) for h in batch.column("hashes").to_pylist()]
-            starts = [np.frombuffer(s, np.int32) for s in batch.column("starts").to_pylist()]
-            if hashes:
-                ids = np.repeat(batch.column("id").to_numpy(), [len(h) for h in hashes])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(hashes)), pa.array(np.concatenate(starts))], names=["id", "hash", "start"])
-
-    strings = save(open_rows, "open").mapInArrow(unpack, "id long, hash long, start int")
-    twice = save(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "twice")
-    single = strings.join(twice, "hash").groupBy("id").agg(F.collect_list("start").alias("starts"))
+            if batch.num_rows:
+                hashes, number, place = _inner_strings(batch.column("raw").to_pylist(), length)
+                at = pa.array(number)
+                yield pa.RecordBatch.from_arrays([batch.column("row").take(at), batch.column("anchor").take(at), pa.array(hashes.view(np.int64)), pa.array(batch.column("first").to_numpy()[number] + place)], names=["row", "anchor", "hash", "a"])
+
+    met = unsettled.where("crowded is null").select("row", "first", "raw", F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+    runs = met.groupBy("bucket").applyInArrow(compare, "row long, a long, b long")
+    strings = unsettled.where("crowded").select("row", "anchor", "first", "raw").mapInArrow(single_strings, "row long, anchor long, hash long, a long")
+    twice = strings.groupBy("anchor", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    runs = runs.unionByName(strings.join(twice, ["anchor", "hash"]).select("row", "a", F.col("a").alias("b")))
+    runs = runs.groupBy("row").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
 
     def cut(batches):
         for batch in batches:
-            out = []
-            for i, t, whole, starts in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("whole"), batch.column("starts")):
-                data, at = flat_text(pa.array([t.as_py()], pa.string()))
+            unpack, out = zstandard.ZstdDecompressor().decompress, []
+            for i, packed, whole, a, b in zip(*(batch.column(c) for c in ("id", "packed", "whole", "a", "b"))):
+                data = np.frombuffer(unpack(packed.as_py()), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
                 if whole.is_valid and len(whole.values):
-                    _, first, last, _, digests = _named(data, at, length)
+                    _, first, last, _, digests = _named(data, np.array([0, len(data)]), length)
                     hit = np.isin(digests, whole.values.to_numpy())
                     np.add.at(gone, first[hit], 1)
                     np.add.at(gone, last[hit] + length, -1)
-                if starts.is_valid:
-                    start = starts.values.to_numpy()
-                    np.add.at(gone, start, 1)
-                    np.add.at(gone, start + length, -1)
+                if a.is_valid:
+                    np.add.at(gone, a.values.to_numpy(), 1)
+                    np.add.at(gone, b.values.to_numpy() + length, -1)
                 removed = np.cumsum(gone[:-1]) > 0
-                out.append((i, len(data), int(removed.sum()), int((removed & ~np.append(False, removed[:-1])).sum()) if len(data) else 0, data[~removed].tobytes()))
+                out.append((i.as_py(), len(data), int(removed.sum()), int((removed & ~np.append(False, removed[:-1])).sum()) if len(data) else 0, data[~removed].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(),) * 4 + (pa.binary(),))], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(marks.select("id", "whole"), "id", "left").join(single, "id", "left")
+    joined = texts.join(marks.select("row", "whole"), "row", "left").join(runs, "row", "left")
     return joined.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
