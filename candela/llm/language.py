@@ -134,16 +134,16 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, at: np.ndarray) -> np.nd
 
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = 300, longest: int = 20_000, order: int = 4) -> ContextTrees:
-    """Fit the trees on about ``sample`` texts per language, each of at most ``longest`` bytes.
+    """Fit the trees on about ``sample`` texts per language, of each its first ``longest`` bytes.
 
-    Rows without text or language are left out. The sample is bounded by these parameters, so the
+    Every language is learned, also one that occurs in long texts only. Rows without text or language are left out. The sample is bounded by these parameters, so the
     driver never holds more than that many texts.
     """
     rows = labelled.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = rows.where("lang is not null and text is not null")
-    chosen = per_class_sample(rows, "id", "lang", sample).where(F.octet_length("text") <= longest)
+    chosen = per_class_sample(rows, "id", "lang", sample)
     samples: dict[str, list[bytes]] = {}
-    for r in chosen.select("lang", F.col("text").cast("binary").alias("raw")).toLocalIterator():
+    for r in chosen.select("lang", F.substring(F.col("text").cast("binary"), 1, longest).alias("raw")).toLocalIterator():
         samples.setdefault(r["lang"], []).append(bytes(r["raw"]))
     return fit_trees({k: sorted(v) for k, v in samples.items()}, order)
 
@@ -188,8 +188,11 @@ def keep_identified(docs: DataFrame, trees: ContextTrees, most_bits: float = 7.0
     """The rows, unchanged, whose text is in a learned language.
 
     Rows without a letter go, and those that even the best tree needs over ``most_bits`` per byte
-    for: eight bits would be no knowledge of the text at all.
+    for: eight bits would be no knowledge of the text at all. Where no language was learned, nothing
+    can be told and every row stays.
     """
+    if not trees.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:

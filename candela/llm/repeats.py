@@ -126,7 +126,8 @@ def remove_repeated_strings(docs: DataFrame, work_dir: str, length: int = 200, k
                 yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(places[number])), pa.array(anchors), pa.array(digests)], names=["row", "anchor", "stretch"])
 
     found = save(texts.select("row", "packed").mapInArrow(list_stretches, "row long, anchor long, stretch long"), "stretches")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").select("anchor", "mixed")
+    # stored before it is joined, so that Spark can split the join at a very common anchor
+    again = save(found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").select("anchor", "mixed"), "again")
     seen = save(found.join(again, "anchor"), "seen")
     known = save(seen.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min("row").alias("keeper"), F.max("mixed").alias("mixed")), "known")
     crowded = known.where("mixed").groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded"))
