@@ -126,3 +126,32 @@ def latency_quantiles(events: DataFrame, seconds: int = PERIOD_SECONDS, accuracy
         .agg(F.count(F.lit(1)).alias("invocations"), q.alias("q"))
         .select("period_start", "invocations", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
     )
+
+
+def models_daily(requests: DataFrame, events: DataFrame, feedback: DataFrame, floor: float = ACCURACY_FLOOR) -> DataFrame:
+    """Traffic, errors, latency and accuracy per model and UTC day of the request.
+
+    ``requests`` holds ``request_id, model_id, day, rejected``.  Events and feedback count for the
+    day of their request, however late they come; those without a known request are left out.
+    Where several requests share an id, they belong to the earliest.  Three small tables of one row
+    per model and day are added up, so a day without events or feedback keeps its row.
+    """
+    owner = requests.where("request_id is not null").groupBy("request_id").agg(F.min(F.struct("day", "model_id")).alias("o"))
+    owner = owner.select("request_id", "o.day", "o.model_id")
+    latency = F.when(~F.isnan("latency_ms"), F.col("latency_ms"))
+    calls = events.where(_invocation()).select("request_id", _error().alias("error"), latency.alias("latency"))
+    outcomes = feedback.where("actual is not null").dropDuplicates(["feedback_id"]).select("request_id", (F.col("predicted") == F.col("actual")).alias("hit"))
+    parts = [
+        requests.groupBy("model_id", "day").agg(F.count("*").alias("requests"), F.count_if("rejected").alias("rejected")),
+        calls.join(owner, "request_id").groupBy("model_id", "day").agg(F.count_if("error").alias("errors"), F.sum("latency").alias("latency"), F.count("latency").alias("timed")),
+        outcomes.join(owner, "request_id").groupBy("model_id", "day").agg(F.count("*").alias("outcomes"), F.count_if("hit").alias("hits")),
+    ]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    names = ("requests", "rejected", "errors", "latency", "timed", "outcomes", "hits")
+    total = both.groupBy("model_id", "day").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names))
+    accuracy = F.when(F.col("outcomes") > 0, F.col("hits") / F.col("outcomes"))
+    return total.select(
+        "model_id", "day", "requests", "rejected", "errors",
+        F.when(F.col("timed") > 0, F.col("latency") / F.col("timed")).alias("avg_latency_ms"),
+        "outcomes", accuracy.alias("accuracy"), F.coalesce(accuracy < floor, F.lit(False)).alias("alarm"),
+    )

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
+
 from candela.operators import drift as D
 from candela.operators import monitoring as MO
+from candela.operators import requests as R
 from candela.session import job_dir
+from candela.sources import daily_table
 from candela.sources.tables import read_table
 
 
@@ -29,6 +36,25 @@ def feature_drift(spark, tables_dir):
     return D.feature_drift(values, job_dir(spark, "feature_drift", tables_dir))
 
 
+def monitor_models_daily(spark, tables_dir, days: Sequence[dt.date] | None = None):
+    """Traffic, rejections, errors, latency and accuracy of each model per day, kept in a daily table.
+
+    With ``days`` only the requests of these days are read and only these days are replaced.
+    Returns the whole table as it then stands.
+    """
+    requests = read_table(spark, tables_dir, "scoring_requests")
+    if days is not None:
+        requests = requests.where(F.to_date("received_at").isin(list(days)))
+    checked = R.strict_outcome(requests, read_table(spark, tables_dir, "models"))
+    checked = checked.select("request_id", "model_id", F.to_date("received_at").alias("day"), (F.col("outcome") != "valid").alias("rejected"))
+    work = job_dir(spark, "checked_requests", tables_dir)
+    checked.write.parquet(work)  # bodies are parsed once, not once for each of the three counts
+    logs = [read_table(spark, tables_dir, t) for t in ("endpoint_events", "prediction_feedback")]
+    table = job_dir(spark, "monitor_models_daily", tables_dir, fresh=False, follow_changes=False)
+    daily_table.write_days(MO.models_daily(spark.read.parquet(work), *logs), table, days)
+    return daily_table.read_days(spark, table).select("model_id", "day", "requests", "rejected", "errors", "avg_latency_ms", "outcomes", "accuracy", "alarm")
+
+
 # Oracle SQL (DuckDB) over the tables registered as views under their names.
 
 # Per 300-second period with any event: invocation counts and latency, training
