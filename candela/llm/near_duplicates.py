@@ -11,8 +11,8 @@ to choose the prefixes. Only shingles found in two documents go on, and they suf
 
 Documents are first compared with single members of the lists of a few shingles; those that link
 become one component. Only what is still separate is compared by whole prefixes, in blocks of documents that are
-mostly alike: two blocks meet when their prefixes could hold a linked pair, and their sets are then
-compared within one task. So neither a large group of copies nor one of texts that are merely alike
+mostly alike: two blocks meet when their prefixes could hold a linked pair, and the documents of one that
+may have a partner in the other are then compared with it within one task. So neither a large group of copies nor one of texts that are merely alike
 is expanded into rows for all its pairs, and no link that could join two components is left out.
 """
 
@@ -33,6 +33,7 @@ _COMPARISON = 20  # cost of comparing two sets, in list entries read
 _PASSES = 3  # comparisons with single list members, before all that is still apart is compared
 _SAMPLE = 8  # shingles of each document whose lists these use
 _BLOCK = 1 << 15  # shingles of like documents that are compared as one
+_ENTRY = 8  # cost of reading a list entry to choose a document, in shingles sent
 _BUCKET_BYTES = 12 << 20  # text whose shingles one task sorts
 _WIDTH = 6  # bytes kept of a shingle's hash; the others choose its bucket
 
@@ -255,24 +256,36 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
     members = members.join(large, "comp", "left").withColumn("place", F.coalesce(F.xxhash64("own", F.lit("component")), F.xxhash64("least")))
     totals = members.groupBy("place").agg(F.sum("known").alias("total"))
     block = F.xxhash64("place", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / _BLOCK)))
-    blocks = save(members.join(totals, "place").select("id", "total", block.alias("block")), "blocks")
+    blocks = save(members.join(totals, "place").select("id", "known", "total", block.alias("block")), "blocks")
+    placed = apart.join(blocks.drop("known"), "id").withColumnRenamed("block", "a")
     bounds = [*(F.min(c).alias(c) for c in ("n", "asked")), *(F.max(c).alias(c) for c in ("known", "rest")), F.max("asked").alias("most"), F.min("comp").alias("lo"), F.max("comp").alias("hi")]
-    lists = apart.join(blocks, "id").groupBy("shingle", "total", F.col("block").alias("a")).agg(*bounds)
-    others = lists.withColumnsRenamed({"a": "b", "n": "m"} | {c: f"b_{c}" for c in ("total", "known", "rest", "asked", "most", "lo", "hi")})
+    lists = placed.groupBy("shingle", "total", "a").agg(*bounds, F.count("*").alias("entries"))
+    others = lists.drop("entries").withColumnsRenamed({"a": "b", "n": "m"} | {c: f"b_{c}" for c in ("total", "known", "rest", "asked", "most", "lo", "hi")})
     # of the shared shingles asked for, even the last leaves enough others behind it
     reaches = allows(F.least("rest", "b_rest") + F.least("most", "b_most") - 1)
+    may_link = (F.least("lo", "b_lo") != F.greatest("hi", "b_hi")) & allows(F.least("known", "b_known")) & reaches
+    shared = [F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least")]
     once = F.struct("total", "a") <= F.struct("b_total", "b")
-    pairs = lists.join(others, "shingle").where(once & (F.least("lo", "b_lo") != F.greatest("hi", "b_hi")) & allows(F.least("known", "b_known")) & reaches)
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least"), F.first("total").alias("total"))
-    pairs = save(pairs.where("shared >= least").select("a", "b", F.least("total", F.lit(_BLOCK)).alias("size")), "block_pairs")
-
-    # the documents of one block travel to the other, in several turns where they are many
-    turns = pairs.groupBy("b").agg(F.ceil(F.sum("size") / (_BLOCK * 32)).alias("turns"))
-    visits = pairs.join(turns, "b").select("a", "b", F.pmod(F.xxhash64("a"), "turns").alias("turn"))
-    within = lambda c: candidates.join(blocks, "id").join(labels, "id").select(F.col("block").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("id", "n", "comp", "shingles")))
-    guests = visits.join(within("a"), "a").drop("a").groupBy("b", "turn")
+    met = lists.join(others, "shingle").where(once & may_link)
+    pairs = met.groupBy("a", "b").agg(*shared, F.first("total").alias("total"), F.sum("entries").alias("entries")).where("shared >= least")
+    pairs = save(pairs.select("a", "b", (F.col("entries") * _ENTRY > F.least("total", F.lit(_BLOCK))).alias("whole")), "block_pairs")
+
+    # of one block only the documents that may have a partner in the other travel there, so that blocks which
+    # share a few passages do not exchange all they hold; where most prefixes meet, choosing would cost more
+    single = placed.select("shingle", "a", "id", "n", "asked", "known", "rest", F.col("asked").alias("most"), F.col("comp").alias("lo"), F.col("comp").alias("hi"))
+    met = met.select("shingle", "a", *(c for c in others.columns if c != "shingle")).join(pairs.where("not whole").drop("whole"), ["a", "b"])
+    chosen = met.join(single, ["shingle", "a"]).where(may_link).groupBy("id", "b").agg(*shared).where("shared >= least").select("id", "b")
+    whole = pairs.where("whole").join(blocks.select("id", F.col("block").alias("a")), "a").select("id", "b")
+    visits = save(chosen.unionByName(whole).join(blocks.select("id", "known"), "id"), "visits")
+
+    # they come in several turns where they are many
+    turns = visits.groupBy("b").agg(F.ceil(F.sum("known") / (_BLOCK * 32)).alias("turns"))
+    visits = visits.join(turns, "b").select("id", "b", F.pmod(F.xxhash64("id"), "turns").alias("turn"))
+    known = candidates.join(labels, "id").select("id", "n", "comp", "shingles")
+    within = lambda frame, c: frame.join(known, "id").withColumnsRenamed({x: f"{c}_{x}" for x in known.columns})
+    guests = within(visits, "a").groupBy("b", "turn")
     places = visits.select(F.col("b").alias("host"), F.col("turn").alias("host_turn")).distinct()
-    hosts = places.join(within("host"), "host").groupBy("host", "host_turn")
+    hosts = within(places.join(blocks.select("id", F.col("block").alias("host")), "host"), "host").groupBy("host", "host_turn")
 
     def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         side = lambda t, c: (*(t.column(f"{c}_{x}").to_numpy() for x in ("id", "n", "comp")), [unpack_hashes(x) for x in t.column(f"{c}_shingles").to_pylist()])

@@ -256,3 +256,25 @@ def test_blocks_find_every_linked_component():
     expected = {(i, host_comps[j]) for i, g in enumerate(guests) for j, h in enumerate(hosts) if comps[i] != host_comps[j] and like(g, h)}
     assert len(a) == len(expected) > 0 and {(i, host_comps[j]) for i, j in zip(a, b)} == expected
     assert all(like(guests[i], hosts[j]) for i, j in zip(a, b))
+
+
+@pytest.mark.parametrize("entry_cost", [8, 10**9])
+def test_documents_visit_only_blocks_that_may_hold_a_partner(spark, tmp_path, monkeypatch, entry_cost):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 400)
+    monkeypatch.setattr(near_duplicates, "_ENTRY", entry_cost)
+    rng = random.Random(3)
+    pool = [words(100 + i, 40) for i in range(30)]
+    parts = [rng.sample(range(30), 5) for _ in range(60)]
+    parts += [[*p[:4], p[4], p[0]] for p in parts[:6]]  # made-up near copies: one passage more, which they already hold
+    texts = [" ".join(pool[i] for i in p) for p in parts]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    expected = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                expected = [min(expected[a], expected[b]) if c in (expected[a], expected[b]) else c for c in expected]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path)))
+    assert [found[i]["component_id"] for i in range(len(texts))] == expected != list(range(len(texts)))
+    if entry_cost == 8:
+        blocks = spark.read.parquet(f"{tmp_path}/blocks").select("block").distinct().count()
+        assert blocks > 10 and spark.read.parquet(f"{tmp_path}/visits").count() < len(texts) * blocks / 4
