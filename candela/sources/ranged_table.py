@@ -9,6 +9,7 @@ batches and more than once.  Layout under the table's folder::
     <attempt>/runs/             when each fetch run began
     <attempt>/quarantine/       malformed rows that came with it, with their reason
     <attempt>/report/           rows and files read and written
+    <attempt>/run_report/       the same for each fetch run, where a merge takes in several
     commits/<n>__<attempt>__<batch>   empty mark, written last
 
 Only marked attempts are read, and a marked batch is never merged again.  One writer at a time.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import series as S
 from candela.sources import candle_pages as CP
-from candela.sources.files import list_files, read_json_doc, touch, write_json_doc
+from candela.sources.files import list_files, path_exists, read_json_doc, touch, write_json_doc
 
 SERIES = list(CP.SERIES_KEYS)
 RANK = ["run_started_at", "fetch_id", "fetched_at", "row_id"]
@@ -33,6 +34,7 @@ ROWS = (
 )
 INDEX = "file string, symbol string, timeframe string, first_ts timestamp, last_ts timestamp, candles long"
 RUNS = "fetch_id long, run_started_at timestamp"
+RUN_REPORT = "fetch_id long, rows long, files_read long, files_written long"
 
 
 class RangedCandles:
@@ -56,6 +58,10 @@ class RangedCandles:
         """File, series, first and last time and number of candles, for every series in every file."""
         return self._latest("index", INDEX)
 
+    def runs(self) -> DataFrame:
+        """Every fetch run that was merged, and when it began."""
+        return self._latest("runs", RUNS)
+
     def _files(self, names: list[str]) -> DataFrame:
         if not names:
             return self.spark.createDataFrame([], ROWS)
@@ -74,6 +80,23 @@ class RangedCandles:
         """By batch: rows that arrived, and files and candles read and written."""
         return {batch: read_json_doc(self.spark, f"{self.root}/{attempt}/report") for _, attempt, batch in self.commits()}
 
+    def run_reports(self) -> DataFrame:
+        """By fetch run: valid rows that arrived, files read that they overlap, and files written that hold their range."""
+        folders = [f"{self.root}/{attempt}/run_report" for _, attempt, _ in self.commits()]
+        folders = [folder for folder in folders if path_exists(self.spark, folder)]
+        return self.spark.read.schema(RUN_REPORT).parquet(*folders) if folders else self.spark.createDataFrame([], RUN_REPORT)
+
+    def _by_run(self, valid: DataFrame, read: DataFrame, written: DataFrame) -> DataFrame:
+        """One row per fetch run from the parts of the index that the merge read and wrote."""
+        spans = valid.groupBy("fetch_id", *SERIES).agg(F.min("ts").alias("low"), F.max("ts").alias("high"), F.count(F.lit(1)).alias("rows"))
+        parts = read.withColumn("old", F.lit(True)).unionByName(written.withColumn("old", F.lit(False)))
+        meets = (F.col("first_ts") <= F.col("high")) & (F.col("last_ts") >= F.col("low"))
+        met = spans.join(parts, SERIES).where(meets).groupBy("fetch_id").agg(
+            F.count_distinct(F.when(F.col("old"), F.col("file"))).alias("files_read"),
+            F.count_distinct(F.when(~F.col("old"), F.col("file"))).alias("files_written"),
+        )
+        return spans.groupBy("fetch_id").agg(F.sum("rows").alias("rows")).join(met, "fetch_id")
+
     def _overlapping(self, index: DataFrame, ranges: DataFrame) -> list[str]:
         """Files that share a time range with new rows.
 
@@ -92,8 +115,11 @@ class RangedCandles:
             taken = index.where(F.col("file").isin(names)).select(*SERIES, "first_ts", "last_ts")
             ranges = ranges.select(*SERIES, F.col("low").alias("first_ts"), F.col("high").alias("last_ts")).unionByName(taken)
 
-    def merge(self, pages: DataFrame, batch: str) -> bool:
-        """Merge fetched rows under a batch name; False when that batch is in the table already."""
+    def merge(self, pages: DataFrame, batch: str, by_run: bool = False) -> bool:
+        """Merge fetched rows under a batch name; False when that batch is in the table already.
+
+        ``by_run`` reports each fetch run of the batch as well.
+        """
         done = self.commits()
         if batch in (name for _, _, name in done):
             return False
@@ -123,6 +149,8 @@ class RangedCandles:
         totals = after.agg(F.count_distinct("file").alias("files"), F.coalesce(F.sum("candles"), F.lit(0)).alias("candles")).first()
         report = {"rows": arrived, "files_read": len(read), "candles_read": rows - arrived, "files_written": totals["files"], "candles_written": totals["candles"]}
         write_json_doc(self.spark, report, f"{out}/report")
+        if by_run:
+            self._by_run(valid, index.where(F.col("file").isin(read)), after).write.parquet(f"{out}/run_report")
         touch(self.spark, f"{self.root}/commits/{len(done)}__{attempt}__{batch}")
         return True
 

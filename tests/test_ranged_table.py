@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from candela.plans.candles import index_candle_table
+from candela.session import job_dir
 from candela.sources.ranged_table import RangedCandles
 from candela.sources.tables import SCHEMAS
 from candela.streaming.candles import merge_pages
@@ -84,6 +86,28 @@ def test_a_merge_reads_only_files_it_overlaps(spark, tmp_path):
     assert table.read().count() == 420
 
 
+def test_many_runs_take_few_merges(spark, tmp_path):
+    """Forty made-up runs of ten minutes each, of which every one repeats half of the run before."""
+    rows = [
+        (run * 10 + k, run, "A", "1m", 0, T0 + dt.timedelta(hours=run), [float(MS + (run * 5 + k) * 60_000), 1.0, 2.0, 0.5, float(run), 1.0])
+        for run in range(40)
+        for k in range(10)
+    ]
+    pages = spark.createDataFrame(rows, SCHEMAS["candle_pages"])
+    pages.write.parquet(str(tmp_path / "candle_pages.parquet"))
+    index = index_candle_table(spark, str(tmp_path), max_rows=50)
+    root = job_dir(spark, "index_candle_table", str(tmp_path), fresh=False, follow_changes=False)
+    table = RangedCandles(spark, root, max_rows=50)
+    assert len(table.commits()) == 4 and index.agg(F.sum("candles")).first()[0] == 205
+    assert stored(table) == expected(rows)
+    check_index(table, 50)
+    reports = {r["fetch_id"]: r for r in table.run_reports().collect()}
+    assert sorted(reports) == list(range(40)) and all(r["rows"] == 10 for r in reports.values())
+    assert reports[0]["files_read"] == 0 and reports[5]["files_read"] == 1 and all(r["files_written"] >= 1 for r in reports.values())
+    index_candle_table(spark, str(tmp_path), max_rows=50)
+    assert len(table.commits()) == 4
+
+
 def test_stream_of_pages_resumes(spark, tmp_path):
     rows = page_rows(2)
     for part in (rows[:90], rows[90:130], rows[130:]):
