@@ -249,15 +249,20 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
     listed = listed.withColumn("rest", F.col("known") - F.col("at")).drop("at")
     mixed = listed.groupBy("shingle").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo != hi").select("shingle")
     apart = save(listed.join(mixed, "shingle"), "apart")
-    # documents form blocks, so that the size of a group does not multiply the rows of this join: those of
-    # a large component, and those of small ones that agree in their least shingle, as like texts mostly do
+    # documents form places, so that the size of a group does not multiply the rows of this join: a large
+    # component is one, and small ones that agree in their least shingle, as like texts mostly do, share some. Lists meet
+    # by place and no component is spread over several; only documents travel to the blocks of a large one
     members = apart.select("id", "comp", "known").distinct().join(candidates.select("id", F.substring("shingles", 1, _WIDTH).alias("least")), "id")
-    large = members.groupBy("comp").agg(F.sum("known").alias("size")).where(F.col("size") >= _BLOCK).select("comp", F.col("comp").alias("own"))
-    members = members.join(large, "comp", "left").withColumn("place", F.coalesce(F.xxhash64("own", F.lit("component")), F.xxhash64("least")))
-    totals = members.groupBy("place").agg(F.sum("known").alias("total"))
-    block = F.xxhash64("place", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / _BLOCK)))
-    blocks = save(members.join(totals, "place").select("id", "known", "total", block.alias("block")), "blocks")
-    placed = apart.join(blocks.drop("known"), "id").withColumnRenamed("block", "a")
+    comps = members.groupBy("comp").agg(F.sum("known").alias("size"), F.min("least").alias("least"))
+    small = F.col("size") < _BLOCK
+    alike = comps.where(small).groupBy("least").agg(F.ceil(F.sum("size") / _BLOCK).alias("shares"))
+    share = F.xxhash64("least", F.pmod(F.xxhash64("comp"), "shares"))
+    comps = comps.join(alike, "least", "left").select("comp", "size", F.when(small, share).otherwise(F.xxhash64("comp", F.lit("component"))).alias("place"))
+    totals = comps.groupBy("place").agg(F.sum("size").alias("total"))
+    block = F.xxhash64("place", F.when(small, 0).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK))))
+    blocks = members.join(comps.join(totals, "place"), "comp")
+    blocks = save(blocks.select("id", "known", "total", "place", block.alias("block")), "blocks")
+    placed = apart.join(blocks.select("id", "total", F.col("place").alias("a")), "id")
     bounds = [*(F.min(c).alias(c) for c in ("n", "asked")), *(F.max(c).alias(c) for c in ("known", "rest")), F.max("asked").alias("most"), F.min("comp").alias("lo"), F.max("comp").alias("hi")]
     lists = placed.groupBy("shingle", "total", "a").agg(*bounds, F.count("*").alias("entries"))
     others = lists.drop("entries").withColumnsRenamed({"a": "b", "n": "m"} | {c: f"b_{c}" for c in ("total", "known", "rest", "asked", "most", "lo", "hi")})
@@ -267,16 +272,19 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 75, size: int
     shared = [F.count("*").alias("shared"), F.min(F.least("asked", "b_asked")).alias("least")]
     once = F.struct("total", "a") <= F.struct("b_total", "b")
     met = lists.join(others, "shingle").where(once & may_link)
-    pairs = met.groupBy("a", "b").agg(*shared, F.first("total").alias("total"), F.sum("entries").alias("entries")).where("shared >= least")
-    pairs = save(pairs.select("a", "b", (F.col("entries") * _ENTRY > F.least("total", F.lit(_BLOCK))).alias("whole")), "block_pairs")
+    pairs = met.groupBy("a", "b").agg(*shared, F.first("total").alias("total"), F.first("b_total").alias("b_total"), F.sum("entries").alias("entries")).where("shared >= least")
+    sent = F.col("total") * F.ceil(F.col("b_total") / _BLOCK)
+    pairs = save(pairs.select("a", "b", (F.col("entries") * _ENTRY > sent).alias("whole")), "place_pairs")
 
-    # of one block only the documents that may have a partner in the other travel there, so that blocks which
+    # of one place only the documents that may have a partner in the other travel to its blocks, so that places which
     # share a few passages do not exchange all they hold; where most prefixes meet, choosing would cost more
     single = placed.select("shingle", "a", "id", "n", "asked", "known", "rest", F.col("asked").alias("most"), F.col("comp").alias("lo"), F.col("comp").alias("hi"))
     met = met.select("shingle", "a", *(c for c in others.columns if c != "shingle")).join(pairs.where("not whole").drop("whole"), ["a", "b"])
     chosen = met.join(single, ["shingle", "a"]).where(may_link).groupBy("id", "b").agg(*shared).where("shared >= least").select("id", "b")
-    whole = pairs.where("whole").join(blocks.select("id", F.col("block").alias("a")), "a").select("id", "b")
-    visits = save(chosen.unionByName(whole).join(blocks.select("id", "known"), "id"), "visits")
+    whole = pairs.where("whole").join(blocks.select("id", F.col("place").alias("a")), "a").select("id", "b")
+    hosting = blocks.select(F.col("place").alias("b"), F.col("block").alias("host")).distinct()
+    visits = chosen.unionByName(whole).join(hosting, "b").join(blocks.select("id", "known", "place", "block"), "id")
+    visits = save(visits.where("place != b or block <= host").select("id", F.col("host").alias("b"), "known"), "visits")
 
     # they come in several turns where they are many
     turns = visits.groupBy("b").agg(F.ceil(F.sum("known") / (_BLOCK * 32)).alias("turns"))

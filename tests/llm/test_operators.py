@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from candela.llm import fingerprints, language, near_duplicates, nearest, packing, passages, pieces, quality, repeats, token_counts
 from candela.llm.shingles import shingle_sets
@@ -278,3 +279,16 @@ def test_documents_visit_only_blocks_that_may_hold_a_partner(spark, tmp_path, mo
     if entry_cost == 8:
         blocks = spark.read.parquet(f"{tmp_path}/blocks").select("block").distinct().count()
         assert blocks > 10 and spark.read.parquet(f"{tmp_path}/visits").count() < len(texts) * blocks / 4
+
+
+def test_no_component_is_spread_over_places(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 400)
+    texts = []
+    for g in range(12):  # made-up groups of near copies: pairs of groups share half of their words
+        shared, own = words(500 + g // 2, 60), words(600 + g, 60)
+        texts += [f"{shared} {own} {words(700 + 20 * g + i, 3)}" for i in range(3 if g % 4 else 12)]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path)))
+    assert len({r["component_id"] for r in found.values()}) == 12
+    placed = spark.read.parquet(f"{tmp_path}/blocks").join(spark.read.parquet(f"{tmp_path}/labels3"), "id")
+    per_component = placed.groupBy("comp").agg(F.countDistinct("place").alias("places"), F.countDistinct("block").alias("blocks")).collect()
+    assert {r["places"] for r in per_component} == {1} and max(r["blocks"] for r in per_component) > 1
