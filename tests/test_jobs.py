@@ -92,6 +92,17 @@ def test_compact_preparation(spark, tiny, compact, tmp_path):
         DS.read_split(spark, paths["test_features"], str(tmp_path / "none"))
 
 
+def test_pairing_tables_of_rows_never_broadcasts_one(spark, tmp_path, capsys):
+    rows = spark.range(50).selectExpr("'a' symbol", "'1m' timeframe", "timestamp_seconds(id * 60) ts", "cast(id as double) close", "cast(id % 3 as int) target")
+    rows.drop("target").write.parquet(f"{tmp_path}/features")
+    rows.drop("close").write.parquet(f"{tmp_path}/targets")
+    paired = DS.read_split(spark, f"{tmp_path}/features", f"{tmp_path}/targets")
+    assert paired.where("close % 3 = target").count() == 50
+    paired.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_counts_of_the_compact_table(spark, tiny, labelled, compact):
     expected = compact.groupby([*SERIES, "target"]).size().to_dict()
     assert {tuple(r)[:3]: r["rows"] for r in DS.label_distribution(spark, tiny).collect()} == expected
