@@ -133,6 +133,12 @@ def test_compact_model_reports(spark, tiny, compact):
     assert [r["importance"] for r in ranked] == sorted((r["importance"] for r in ranked), reverse=True)
 
 
+def test_scores_of_a_reloaded_model_are_joined_without_a_broadcast(spark, tiny, capsys):
+    TR.model_round_trip(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_several_models_are_compared(spark, tiny, full, compact):
     finite = lambda rows, profile: rows[np.isfinite(rows[I.model_inputs(profile)].astype(float)).all(axis=1)]
     sizes = finite(compact, "compact")["split"].value_counts()
