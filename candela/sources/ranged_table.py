@@ -67,9 +67,10 @@ class RangedCandles:
             return self.spark.createDataFrame([], ROWS)
         return self.spark.read.schema(ROWS).parquet(*(f"{self.root}/{name}" for name in names))
 
-    def read(self) -> DataFrame:
-        """All candles."""
-        return self._files([r["file"] for r in self.index().select("file").distinct().collect()]).select(*CP.CANDLE_COLUMNS)
+    def read(self, by_run: bool = False) -> DataFrame:
+        """All candles, with ``by_run`` also the ``fetch_id`` of the run that each came from."""
+        rows = self._files([r["file"] for r in self.index().select("file").distinct().collect()])
+        return rows.select(*CP.CANDLE_COLUMNS, *(["fetch_id"] if by_run else []))
 
     def quarantine(self) -> DataFrame | None:
         """All malformed rows so far, each once; None before the first merge."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from helpers import random_series
 from pyspark.sql import functions as F
@@ -37,3 +39,28 @@ def test_runs_append_insert_and_repeat(spark, tmp_path):
     for name in [*I.PRICES, *I.FULL_FEATURES]:
         assert np.allclose(found[name].astype(float), whole[name].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), name
     assert table.read().where(F.isnan("vwap")).count() == 0
+
+
+def test_waiting_runs_take_one_update_and_are_reported_one_by_one(spark, tmp_path):
+    series = random_series(60)
+    raw = [[t.timestamp() * 1000, *p] for t, *p in series[["ts", *I.PRICES]].itertuples(index=False)]
+    when = series["ts"].iloc[-1].to_pydatetime()
+
+    def pages(runs: dict[int, list]):
+        """Made-up fetch runs, one a day, each with the given candles."""
+        rows = [(run * 1000 + i, run, "A", "1m", 0, when + dt.timedelta(days=run), r) for run, found in runs.items() for i, r in enumerate(found)]
+        return spark.createDataFrame(rows, SCHEMAS["candle_pages"])
+
+    runs = {1: raw[:20] + raw[21:30], 2: raw[28:40], 3: raw[20:21], 4: raw[:40], 5: raw[45:], 6: raw[40:45] + raw[50:55]}
+    table = FeatureTable(spark, str(tmp_path))
+    table.candles.merge(pages({run: runs[run] for run in (1, 2, 3)}), "up-to-run-3")  # as if a call had stopped here
+    assert table.apply_all(pages(runs)) == [1, 2, 3, 4, 5, 6] and table.apply_all(pages(runs)) == []
+    assert [run for _, _, run in table.commits()] == ["up-to-run-3", "up-to-run-6"]
+
+    reports = [tuple(r) for r in table.run_reports().orderBy("fetch_id").collect()]
+    assert reports == [(1, 29, 0), (2, 10, 0), (3, 1, 19), (4, 0, 0), (5, 15, 0), (6, 5, 15)]
+    found = table.read().orderBy("ts").toPandas()
+    whole = I.features(table.candles.read(), "full").orderBy("ts").toPandas()
+    assert len(found) == len(whole) == 60
+    for name in [*I.PRICES, *I.FULL_FEATURES]:
+        assert np.allclose(found[name].astype(float), whole[name].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), name
